@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import row_checksum
@@ -16,21 +16,17 @@ AS_OF = dt.date(2026, 1, 1)
 DEDUP_PREFERENCE = ["progress_percentage", "watch_duration_minutes", "user_rating"]
 
 
-def _count(name: str) -> tuple[Observation, F.Column]:
-    return Observation(name), F.count(F.lit(1)).alias("rows")
-
-
 def dedup_history(ws: Workspace, store: bool = True) -> DataFrame:
-    """Deduplicated watch history, stored as ``watch_history_dedup`` with before/after counts."""
+    """Deduplicated watch history, stored as ``watch_history_dedup`` with before/after counts.
+
+    The counts come from the Parquet footers of the input and the written table, not from rescans.
+    """
     raw = scan(ws.spark, ws.data_dir, "watch_history")
-    before, cnt = _count("watch_history_raw")
-    raw = raw.observe(before, cnt)
     dedup = quality.dedup_keep_best(raw, quality.SESSION_KEY, DEDUP_PREFERENCE)
     if not store:
         return dedup
-    after, cnt2 = _count("watch_history_dedup")
-    out = ws.save(dedup.observe(after, cnt2), "watch_history_dedup")
-    report("watch_history_dedup", rows_before=before.get.get("rows"), rows_after=after.get.get("rows"))
+    out = ws.save(dedup, "watch_history_dedup")
+    report("watch_history_dedup", rows_before=raw.count(), rows_after=out.count())
     return out
 
 

@@ -73,7 +73,7 @@ class Workspace:
         return self.spark.table(self.qualified(name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def ensure_table(self, name: str, schema: str, partition_by: list[str] | None = None) -> None:
         """Create an empty table with ``schema`` unless it exists."""
