@@ -99,7 +99,8 @@ def train_regressor(df: DataFrame, label: str, features: Sequence[str], holdout:
                            maxIter=params.get("maxIter", 100), regParam=params.get("regParam", 0.0))
     train = train.persist()
     model = prepare.fit(train, features, est)
-    means = {c: v for c, v in zip(features, train.agg(*[F.avg(F.col(c).cast("double")) for c in features]).first())}
+    numeric, _ = prepare.split_kinds(train, features)
+    means = dict(zip(numeric, train.agg(*[F.avg(F.col(c).cast("double")) for c in numeric]).first())) if numeric else {}
     train.unpersist()
     test = data.filter(F.col("__holdout"))
     scored = model.transform(test)
