@@ -91,11 +91,16 @@ def _loss_history(model) -> list[float]:
         return []
 
 
-def train_regressor(df: DataFrame, label: str, features: Sequence[str], holdout: Column | None, **params):
-    """Linear regression (L-BFGS, so the per-iteration loss is kept); held-out metrics and meta."""
+def train_regressor(df: DataFrame, label: str, features: Sequence[str], holdout: Column | None,
+                    solver: str = "normal", **params):
+    """Linear regression; held-out metrics and meta.
+
+    The ``normal`` solver fits in one distributed pass over the data (X'X is aggregated, which suits
+    the few features used here); ``l-bfgs`` iterates and keeps the per-iteration training loss.
+    """
     data = _with_label(df, label).withColumn("__holdout", holdout if holdout is not None else F.lit(False))
     train = data.filter(~F.col("__holdout"))
-    est = LinearRegression(labelCol="__label", featuresCol="features", solver="l-bfgs",
+    est = LinearRegression(labelCol="__label", featuresCol="features", solver=solver,
                            maxIter=params.get("maxIter", 100), regParam=params.get("regParam", 0.0))
     train = train.persist()
     model = prepare.fit(train, features, est)

@@ -81,7 +81,7 @@ def velocity_rows(states: DataFrame) -> DataFrame:
 def train_velocity(ws: Workspace) -> dict:
     rows = velocity_rows(batch_ingest(ws))
     model, m, _, meta = train.train_regressor(rows, "velocity", VELOCITY_FEATURES,
-                                              train.hash_split(rows, ["poll_id", "state_index"]))
+                                              train.hash_split(rows, ["poll_id", "state_index"]), solver="l-bfgs")
     train.store(ws, "velocity_model", model, meta)
     return m
 
