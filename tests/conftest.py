@@ -26,3 +26,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture()
+def scratch_dir():
+    return tempfile.mkdtemp(prefix="tessera-case-")
