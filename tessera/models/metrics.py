@@ -53,33 +53,56 @@ REGRESSION_SCHEMA = ("mean_absolute_error double, mean_squared_error double, mea
                      "median_absolute_error double, r2_score double, explained_variance double")
 
 
-def exact_median(df: DataFrame, col: str) -> float | None:
+def exact_median(df: DataFrame, col: str, max_gather: int = 100_000) -> float | None:
     """Exact median of the non-NULL values without gathering them in one place.
 
-    An approximate quantile pass brackets the middle ranks; one count finds the rank below the
-    bracket and only the few values inside it are brought back and sorted. If the bracket misses
-    (it cannot, given the sketch's error bound, but the check is cheap) it widens and retries.
+    Each round brackets the middle ranks with an approximate quantile pass over the values still in
+    the bracket and counts what falls below and inside it, so the bracket shrinks by about the
+    sketch's accuracy per round. Once at most ``max_gather`` distinct values remain, their
+    ``(value, count)`` pairs reach the driver and the ranks are read off. Heavy ties (one value
+    holding many rows) collapse into a single pair, so the driver never holds more than
+    ``max_gather`` pairs whatever the row count.
     """
     x = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
     n = x.count()
     if n == 0:
         return None
     k_lo, k_hi = (n - 1) // 2, n // 2
-    eps = min(1e-2, max(1e-6, 2e4 / n))
-    while True:
-        lo_q, hi_q = max(0.0, 0.5 - 3 * eps), min(1.0, 0.5 + 3 * eps)
-        lo, hi = x.agg(F.percentile_approx("x", [lo_q, hi_q], int(1 / eps) + 1)).first()[0]
-        if lo_q == 0.0:
-            lo = float("-inf")
-        if hi_q == 1.0:
-            hi = float("inf")
-        counts = x.agg(F.count_if(F.col("x") < lo).alias("below"),
-                       F.count_if((F.col("x") >= lo) & (F.col("x") <= hi)).alias("inside")).first()
-        below, inside = counts["below"], counts["inside"]
-        if below <= k_lo and below + inside > k_hi:
-            vals = sorted(r[0] for r in x.filter((F.col("x") >= lo) & (F.col("x") <= hi)).collect())
-            return (vals[k_lo - below] + vals[k_hi - below]) / 2.0
-        eps = min(0.5, eps * 4)
+    lo, hi, below, inside = float("-inf"), float("inf"), 0, n
+    accuracy = 10_000
+    for _ in range(64):
+        sub = x.filter((F.col("x") >= lo) & (F.col("x") <= hi))
+        if inside <= max_gather or lo == hi:
+            return _median_from_pairs(sub, k_lo - below, k_hi - below)
+        a, b = (k_lo - below) / inside, (k_hi - below) / inside
+        margin = 3.0 / accuracy
+        new_lo, new_hi = sub.agg(F.percentile_approx("x", [max(0.0, a - margin), min(1.0, b + margin)],
+                                                     accuracy)).first()[0]
+        c = sub.agg(F.count_if(F.col("x") < new_lo).alias("below"),
+                    F.count_if((F.col("x") >= new_lo) & (F.col("x") <= new_hi)).alias("inside")).first()
+        if below + c["below"] <= k_lo and below + c["below"] + c["inside"] > k_hi:
+            shrunk = c["inside"] < inside
+            lo, hi, below, inside = new_lo, new_hi, below + c["below"], c["inside"]
+            if not shrunk and sub.groupBy("x").count().count() <= max_gather:
+                return _median_from_pairs(sub, k_lo - below, k_hi - below)
+            accuracy = min(accuracy * 4, 1_000_000) if not shrunk else accuracy
+        else:
+            accuracy = max(accuracy // 4, 10)
+    raise RuntimeError("exact median did not converge")
+
+
+def _median_from_pairs(sub: DataFrame, a: int, b: int) -> float:
+    """Mean of the values at ranks ``a`` and ``b`` (0-based) of ``sub``, from its distinct-value counts."""
+    pairs = sorted((r[0], r[1]) for r in sub.groupBy("x").count().collect())
+    seen, at_a, at_b = 0, None, None
+    for value, count in pairs:
+        if at_a is None and seen + count > a:
+            at_a = value
+        if seen + count > b:
+            at_b = value
+            break
+        seen += count
+    return (at_a + at_b) / 2.0
 
 
 def regression_metrics(scored: DataFrame, label: str, pred: str) -> dict:
