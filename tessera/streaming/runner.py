@@ -20,12 +20,21 @@ STREAM_VERSION = "v1"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A raw table's Parquet files read as a stream, in file order."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A raw table's Parquet files read as a stream, in file order.
+
+    A table stored as a folder of part files streams that folder, so files added to it later are
+    picked up by the next run; a table stored as one file streams that file alone.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    static = spark.read.parquet(path)
+    files = static.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(static.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
