@@ -48,6 +48,16 @@ def require_two_classes(df: DataFrame, label: str) -> None:
                          f"({r['pos']} positive, {r['neg']} negative); a classifier needs both")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for inputs that are read many times (iterative fits).
+
+    Large inputs already have more partitions than cores and pass through untouched; a small stored
+    table written as a single file would otherwise run every pass in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _with_label(df: DataFrame, label: str) -> DataFrame:
     return df.withColumn("__label", F.col(label).cast("double"))
 
@@ -67,7 +77,7 @@ def train_classifier(df: DataFrame, label: str, features: Sequence[str], holdout
     else:
         est = LogisticRegression(labelCol="__label", featuresCol="features", maxIter=params.get("maxIter", 100),
                                  regParam=params.get("regParam", 0.0))
-    train = train.persist()
+    train = spread(train).persist()
     model = prepare.fit(train, features, est)
     train.unpersist()
     test = data.filter(F.col("__holdout")) if holdout is not None else data
@@ -102,7 +112,7 @@ def train_regressor(df: DataFrame, label: str, features: Sequence[str], holdout:
     train = data.filter(~F.col("__holdout"))
     est = LinearRegression(labelCol="__label", featuresCol="features", solver=solver,
                            maxIter=params.get("maxIter", 100), regParam=params.get("regParam", 0.0))
-    train = train.persist()
+    train = spread(train).persist()
     model = prepare.fit(train, features, est)
     numeric, _ = prepare.split_kinds(train, features)
     means = dict(zip(numeric, train.agg(*[F.avg(F.col(c).cast("double")) for c in numeric]).first())) if numeric else {}
@@ -123,7 +133,7 @@ def train_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, max_iter: i
     stages = [VectorAssembler(inputCols=list(features), outputCol="__raw"),
               StandardScaler(inputCol="__raw", outputCol="features", withMean=True, withStd=True),
               KMeans(featuresCol="features", k=k, seed=SEED, maxIter=max_iter, tol=1e-9, predictionCol="__cluster")]
-    train = df.persist()
+    train = spread(df).persist()
     model = Pipeline(stages=stages).fit(train)
     train.unpersist()
     return model
