@@ -45,9 +45,10 @@ def histogram(df: DataFrame, col: str, bins: int = 50, grid: int = 4096) -> Data
     """Equal-width bin counts of ``col`` and a Gaussian kernel density at each bin centre.
 
     Counts are exact. The density uses Scott's bandwidth (1.06 * sd * n^-1/5) and sums the kernel
-    over the values pre-aggregated onto ``grid`` equal cells of the range (each cell at its mean), so the
-    work is ``grid x bins`` no matter how many rows there are; each cell fans out to the bins with an
-    ``explode`` rather than a join.
+    over the values pre-aggregated onto equal cells of the range (each cell at its mean), so the work is
+    ``cells x bins`` no matter how many rows there are; each cell fans out to the bins with an
+    ``explode`` rather than a join. There are at least ``grid`` cells and at least four per bandwidth:
+    the bandwidth shrinks as the row count grows, and a cell much wider than the kernel would blur it.
     """
     x = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
     s = x.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n"),
@@ -69,8 +70,9 @@ def histogram(df: DataFrame, col: str, bins: int = 50, grid: int = 4096) -> Data
         (F.lit(lo) + F.col("id") * width).alias("bin_end"))
     h = 1.06 * sd * n ** (-0.2)
     if h > 0:
-        cell_w = (hi - lo) / grid
-        cell = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(cell_w)), F.lit(grid - 1))
+        cells_n = max(grid, math.ceil(4 * (hi - lo) / h))
+        cell_w = (hi - lo) / cells_n
+        cell = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(cell_w)), F.lit(cells_n - 1))
         cells = x.groupBy(cell.alias("c")).agg(F.count(F.lit(1)).alias("w"), F.avg("x").alias("m"))
         centre = F.lit(lo) + (F.col("bin") - F.lit(0.5)) * F.lit(width)
         z = (centre - F.col("m")) / F.lit(h)

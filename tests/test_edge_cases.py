@@ -263,3 +263,21 @@ def test_histogram_counts_and_density(spark):
         c = (r.bin_start + r.bin_end) / 2
         exact = sum(math.exp(-0.5 * ((c - v) / h) ** 2) for v in values) / (n * h * math.sqrt(2 * math.pi))
         assert abs(r.density - exact) / exact < 0.01
+
+
+def test_histogram_density_with_a_bandwidth_narrower_than_the_default_grid(spark):
+    import numpy as np
+    # a tight cluster of 100k values and two far outliers: four cells per bandwidth need ~17k cells
+    df = spark.range(100_000).select(((F.col("id") % 50) / 1000.0).alias("x")).union(
+        spark.createDataFrame([(-500.0,), (500.0,)], "x double"))
+    values = np.concatenate([(np.arange(100_000) % 50) / 1000.0, [-500.0, 500.0]])
+    rows = airline.histogram(df, "x", bins=50).collect()
+    assert [r.flight_count for r in rows] == [1] + [0] * 24 + [100_000] + [0] * 23 + [1]
+    n, sd = len(values), values.std(ddof=1)
+    h = 1.06 * sd * n ** -0.2
+    assert 4 * 1000.0 / h > 4096
+    for r in rows:
+        c = (r.bin_start + r.bin_end) / 2
+        exact = np.exp(-0.5 * ((c - values) / h) ** 2).sum() / (n * h * np.sqrt(2 * np.pi))
+        if exact > 1e-300:
+            assert abs(r.density - exact) / exact < 0.01
