@@ -48,14 +48,23 @@ def require_two_classes(df: DataFrame, label: str) -> None:
                          f"({r['pos']} positive, {r['neg']} negative); a classifier needs both")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core for inputs that are read many times (iterative fits).
+def cache_spread(df: DataFrame) -> DataFrame:
+    """``df`` cached and materialized, with at least one partition per core, for iterative fits.
 
-    Large inputs already have more partitions than cores and pass through untouched; a small stored
-    table written as a single file would otherwise run every pass in one task.
+    The partition count is read off the cached data, so the plan above it runs once. Large inputs
+    already have more partitions than cores and are kept as they are; a small input that arrives in a
+    few partitions (a single-file stored table, a coalesced shuffle) is spread out, so every pass of the
+    fit is not one task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    cached = df.persist()
+    cached.count()
+    if cached.rdd.getNumPartitions() >= cores:
+        return cached
+    spread = cached.repartition(cores).persist()
+    spread.count()
+    cached.unpersist()
+    return spread
 
 
 def _with_label(df: DataFrame, label: str) -> DataFrame:
@@ -69,15 +78,18 @@ def train_classifier(df: DataFrame, label: str, features: Sequence[str], holdout
     Returns ``(model, metrics, scored_holdout, meta)``; ``holdout=None`` trains and scores on all rows.
     """
     data = _with_label(df, label).withColumn("__holdout", holdout if holdout is not None else F.lit(False))
-    train = data.filter(~F.col("__holdout")) if holdout is not None else data
-    require_two_classes(train, "__label")
+    train = cache_spread(data.filter(~F.col("__holdout")) if holdout is not None else data)
+    try:
+        require_two_classes(train, "__label")
+    except ValueError:
+        train.unpersist()
+        raise
     if kind == "gbt":
         est = GBTClassifier(labelCol="__label", featuresCol="features", seed=SEED,
                             maxIter=params.get("maxIter", 20), maxDepth=params.get("maxDepth", 4))
     else:
         est = LogisticRegression(labelCol="__label", featuresCol="features", maxIter=params.get("maxIter", 100),
                                  regParam=params.get("regParam", 0.0))
-    train = spread(train).persist()
     model = prepare.fit(train, features, est)
     train.unpersist()
     test = data.filter(F.col("__holdout")) if holdout is not None else data
@@ -112,7 +124,7 @@ def train_regressor(df: DataFrame, label: str, features: Sequence[str], holdout:
     train = data.filter(~F.col("__holdout"))
     est = LinearRegression(labelCol="__label", featuresCol="features", solver=solver,
                            maxIter=params.get("maxIter", 100), regParam=params.get("regParam", 0.0))
-    train = spread(train).persist()
+    train = cache_spread(train)
     model = prepare.fit(train, features, est)
     numeric, _ = prepare.split_kinds(train, features)
     means = dict(zip(numeric, train.agg(*[F.avg(F.col(c).cast("double")) for c in numeric]).first())) if numeric else {}
@@ -133,7 +145,7 @@ def train_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, max_iter: i
     stages = [VectorAssembler(inputCols=list(features), outputCol="__raw"),
               StandardScaler(inputCol="__raw", outputCol="features", withMean=True, withStd=True),
               KMeans(featuresCol="features", k=k, seed=SEED, maxIter=max_iter, tol=1e-9, predictionCol="__cluster")]
-    train = spread(df).persist()
+    train = cache_spread(df)
     model = Pipeline(stages=stages).fit(train)
     train.unpersist()
     return model
