@@ -146,6 +146,20 @@ def price_tick_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         "ingestion_time", "ingestion_date", "asset", "price_usd", "change_percent_24h", "volume_usd_24h", "filled")
 
 
+PRICE_TICK_INGEST_SQL = """
+WITH good AS (SELECT asset, ingestion_time, price_usd, change_percent_24h, volume_usd_24h FROM price_ticks
+  WHERE price_usd IS NOT NULL),
+t AS (SELECT p.*, (SELECT max({'t': g.ingestion_time, 'p': g.price_usd, 'c': g.change_percent_24h, 'v': g.volume_usd_24h})
+    FROM good g WHERE g.asset = p.asset AND g.ingestion_time < p.ingestion_time) AS last_good FROM price_ticks p)
+SELECT ingestion_time, CAST(timezone('UTC', ingestion_time) AS DATE) AS ingestion_date, asset,
+  CASE WHEN price_usd IS NOT NULL THEN price_usd ELSE last_good.p END AS price_usd,
+  CASE WHEN price_usd IS NOT NULL THEN change_percent_24h ELSE last_good.c END AS change_percent_24h,
+  CASE WHEN price_usd IS NOT NULL THEN volume_usd_24h ELSE last_good.v END AS volume_usd_24h,
+  price_usd IS NULL AS filled
+FROM t
+"""
+
+
 def combined_features(ws: Workspace) -> DataFrame:
     return market.tick_bar_features(_ticks(ws), _bars(ws), AS_OF)
 

@@ -28,6 +28,9 @@ def retail_clean_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.replace_view("superstore_clean", f"SELECT {select} FROM {ws.source('superstore')}")
 
 
+RETAIL_CLEAN_COLUMNS_SQL = """SELECT * FROM superstore"""
+
+
 def table_schema_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column name, field type, nullability mode and description of the raw order table."""
     schema = scan(spark, data_dir, "superstore").schema

@@ -26,6 +26,33 @@ def state_vectors_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded(Workspace(spark, data_dir))
 
 
+STATE_VECTORS_DECODE_SQL = """
+WITH p AS (SELECT poll_id, query_time, json_extract(payload, '$.states') AS st FROM state_polls),
+i AS (SELECT poll_id, query_time, st, unnest(range(0, CAST(json_array_length(st) AS BIGINT))) AS state_index
+  FROM p WHERE json_type(st) = 'ARRAY'),
+e AS (SELECT poll_id, query_time, state_index, json_extract(st, '$[' || state_index || ']') AS s FROM i)
+SELECT poll_id, query_time, CAST(state_index AS BIGINT) AS state_index, CAST(json_array_length(s) AS BIGINT) AS slot_count,
+  CASE WHEN json_type(s, '$[0]') IN ('VARCHAR') THEN json_extract_string(s, '$[0]') WHEN json_type(s, '$[0]') = 'NULL' THEN NULL ELSE json_extract(s, '$[0]')::VARCHAR END AS s0,
+  CASE WHEN json_type(s, '$[1]') IN ('VARCHAR') THEN json_extract_string(s, '$[1]') WHEN json_type(s, '$[1]') = 'NULL' THEN NULL ELSE json_extract(s, '$[1]')::VARCHAR END AS s1,
+  CASE WHEN json_type(s, '$[2]') IN ('VARCHAR') THEN json_extract_string(s, '$[2]') WHEN json_type(s, '$[2]') = 'NULL' THEN NULL ELSE json_extract(s, '$[2]')::VARCHAR END AS s2,
+  CASE WHEN json_type(s, '$[3]') IN ('VARCHAR') THEN json_extract_string(s, '$[3]') WHEN json_type(s, '$[3]') = 'NULL' THEN NULL ELSE json_extract(s, '$[3]')::VARCHAR END AS s3,
+  CASE WHEN json_type(s, '$[4]') IN ('VARCHAR') THEN json_extract_string(s, '$[4]') WHEN json_type(s, '$[4]') = 'NULL' THEN NULL ELSE json_extract(s, '$[4]')::VARCHAR END AS s4,
+  CASE WHEN json_type(s, '$[5]') IN ('VARCHAR') THEN json_extract_string(s, '$[5]') WHEN json_type(s, '$[5]') = 'NULL' THEN NULL ELSE json_extract(s, '$[5]')::VARCHAR END AS s5,
+  CASE WHEN json_type(s, '$[6]') IN ('VARCHAR') THEN json_extract_string(s, '$[6]') WHEN json_type(s, '$[6]') = 'NULL' THEN NULL ELSE json_extract(s, '$[6]')::VARCHAR END AS s6,
+  CASE WHEN json_type(s, '$[7]') IN ('VARCHAR') THEN json_extract_string(s, '$[7]') WHEN json_type(s, '$[7]') = 'NULL' THEN NULL ELSE json_extract(s, '$[7]')::VARCHAR END AS s7,
+  CASE WHEN json_type(s, '$[8]') IN ('VARCHAR') THEN json_extract_string(s, '$[8]') WHEN json_type(s, '$[8]') = 'NULL' THEN NULL ELSE json_extract(s, '$[8]')::VARCHAR END AS s8,
+  CASE WHEN json_type(s, '$[9]') IN ('VARCHAR') THEN json_extract_string(s, '$[9]') WHEN json_type(s, '$[9]') = 'NULL' THEN NULL ELSE json_extract(s, '$[9]')::VARCHAR END AS s9,
+  CASE WHEN json_type(s, '$[10]') IN ('VARCHAR') THEN json_extract_string(s, '$[10]') WHEN json_type(s, '$[10]') = 'NULL' THEN NULL ELSE json_extract(s, '$[10]')::VARCHAR END AS s10,
+  CASE WHEN json_type(s, '$[11]') IN ('VARCHAR') THEN json_extract_string(s, '$[11]') WHEN json_type(s, '$[11]') = 'NULL' THEN NULL ELSE json_extract(s, '$[11]')::VARCHAR END AS s11,
+  CASE WHEN json_type(s, '$[12]') IN ('VARCHAR') THEN json_extract_string(s, '$[12]') WHEN json_type(s, '$[12]') = 'NULL' THEN NULL ELSE json_extract(s, '$[12]')::VARCHAR END AS s12,
+  CASE WHEN json_type(s, '$[13]') IN ('VARCHAR') THEN json_extract_string(s, '$[13]') WHEN json_type(s, '$[13]') = 'NULL' THEN NULL ELSE json_extract(s, '$[13]')::VARCHAR END AS s13,
+  CASE WHEN json_type(s, '$[14]') IN ('VARCHAR') THEN json_extract_string(s, '$[14]') WHEN json_type(s, '$[14]') = 'NULL' THEN NULL ELSE json_extract(s, '$[14]')::VARCHAR END AS s14,
+  CASE WHEN json_type(s, '$[15]') IN ('VARCHAR') THEN json_extract_string(s, '$[15]') WHEN json_type(s, '$[15]') = 'NULL' THEN NULL ELSE json_extract(s, '$[15]')::VARCHAR END AS s15,
+  CASE WHEN json_type(s, '$[16]') IN ('VARCHAR') THEN json_extract_string(s, '$[16]') WHEN json_type(s, '$[16]') = 'NULL' THEN NULL ELSE json_extract(s, '$[16]')::VARCHAR END AS s16
+FROM e
+"""
+
+
 def batch_ingest(ws: Workspace) -> DataFrame:
     """Normalize polled states; write one JSONL snapshot per poll; append them to the telemetry table.
 
