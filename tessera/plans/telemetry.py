@@ -70,6 +70,19 @@ def batch_ingest(ws: Workspace) -> DataFrame:
     return states.drop("query_time")
 
 
+TELEMETRY_BATCH_INGEST_SQL = "WITH d AS (" + STATE_VECTORS_DECODE_SQL + """)
+SELECT poll_id, state_index, trim(s0) AS icao24, trim(s1) AS callsign, s2 AS origin,
+  TRY_CAST(trunc(TRY_CAST(s3 AS DOUBLE)) AS BIGINT) AS time, TRY_CAST(trunc(TRY_CAST(s4 AS DOUBLE)) AS BIGINT) AS contact,
+  TRY_CAST(s5 AS DOUBLE) AS longitude, TRY_CAST(s6 AS DOUBLE) AS latitude, TRY_CAST(s13 AS DOUBLE) AS altitude,
+  TRY_CAST(s8 AS BOOLEAN) AS on_ground, TRY_CAST(s9 AS DOUBLE) AS velocity, TRY_CAST(s10 AS DOUBLE) AS heading,
+  TRY_CAST(s11 AS DOUBLE) AS vertical_rate, s12 AS sensors, TRY_CAST(s7 AS DOUBLE) AS baro_altitude,
+  TRY_CAST(trunc(TRY_CAST(s14 AS DOUBLE)) AS BIGINT) AS squawk, TRY_CAST(s15 AS BOOLEAN) AS spi, TRY_CAST(trunc(TRY_CAST(s16 AS DOUBLE)) AS BIGINT) AS position_source,
+  to_timestamp(TRY_CAST(trunc(TRY_CAST(s3 AS DOUBLE)) AS BIGINT)) AS time_bq, to_timestamp(TRY_CAST(trunc(TRY_CAST(s4 AS DOUBLE)) AS BIGINT)) AS contact_bq,
+  to_timestamp(query_time) AS query_time_bq
+FROM d WHERE state_index < 500
+"""
+
+
 def landing_dir(ws: Workspace) -> str:
     return ws.path("landing", "telemetry")
 
@@ -92,6 +105,71 @@ def telemetry_label_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.label_diversity(batch_ingest(Workspace(spark, data_dir)), "on_ground")
 
 
+TELEMETRY_LABEL_DIVERSITY_SQL = "WITH t AS (" + TELEMETRY_BATCH_INGEST_SQL + """)
+SELECT on_ground, count(*)::BIGINT AS row_count,
+  (SELECT coalesce(bool_or(on_ground) AND bool_or(NOT on_ground), false) FROM t) AS both_classes
+FROM t GROUP BY on_ground
+"""
+
+
+TELEMETRY_STREAM_INGEST_SQL = """
+WITH m AS (SELECT message_id, publish_time,
+    CASE WHEN json_valid(data) THEN CASE WHEN json_type(data) = 'OBJECT' THEN data::JSON END END AS j
+  FROM state_messages),
+good AS (SELECT * FROM m WHERE j IS NOT NULL
+    AND coalesce(json_type(j, '$.time_position'), 'NULL') IN ('NULL', 'UBIGINT', 'BIGINT')
+    AND coalesce(json_type(j, '$.last_contact'), 'NULL') IN ('NULL', 'UBIGINT', 'BIGINT')
+    AND coalesce(json_type(j, '$.longitude'), 'NULL') IN ('NULL', 'DOUBLE', 'UBIGINT', 'BIGINT')
+    AND coalesce(json_type(j, '$.latitude'), 'NULL') IN ('NULL', 'DOUBLE', 'UBIGINT', 'BIGINT')
+    AND coalesce(json_type(j, '$.baro_altitude'), 'NULL') IN ('NULL', 'DOUBLE', 'UBIGINT', 'BIGINT')
+    AND coalesce(json_type(j, '$.geo_altitude'), 'NULL') IN ('NULL', 'DOUBLE', 'UBIGINT', 'BIGINT')
+    AND coalesce(json_type(j, '$.on_ground'), 'NULL') IN ('NULL', 'BOOLEAN')
+    AND coalesce(json_type(j, '$.velocity'), 'NULL') IN ('NULL', 'DOUBLE', 'UBIGINT', 'BIGINT')
+    AND coalesce(json_type(j, '$.heading'), 'NULL') IN ('NULL', 'DOUBLE', 'UBIGINT', 'BIGINT')
+    AND coalesce(json_type(j, '$.vertical_rate'), 'NULL') IN ('NULL', 'DOUBLE', 'UBIGINT', 'BIGINT')
+    AND coalesce(json_type(j, '$.spi'), 'NULL') IN ('NULL', 'BOOLEAN')
+    AND coalesce(json_type(j, '$.position_source'), 'NULL') IN ('NULL', 'UBIGINT', 'BIGINT'))
+SELECT message_id, publish_time,
+  json_extract_string(j, '$.icao24') AS icao24,
+  json_extract_string(j, '$.callsign') AS callsign,
+  json_extract_string(j, '$.origin_country') AS origin_country,
+  CAST(json_extract(j, '$.time_position') AS BIGINT) AS time_position,
+  CAST(json_extract(j, '$.last_contact') AS BIGINT) AS last_contact,
+  CAST(json_extract(j, '$.longitude') AS DOUBLE) AS longitude,
+  CAST(json_extract(j, '$.latitude') AS DOUBLE) AS latitude,
+  CAST(json_extract(j, '$.baro_altitude') AS DOUBLE) AS baro_altitude,
+  CAST(json_extract(j, '$.geo_altitude') AS DOUBLE) AS geo_altitude,
+  CAST(json_extract(j, '$.on_ground') AS BOOLEAN) AS on_ground,
+  CAST(json_extract(j, '$.velocity') AS DOUBLE) AS velocity,
+  CAST(json_extract(j, '$.heading') AS DOUBLE) AS heading,
+  CAST(json_extract(j, '$.vertical_rate') AS DOUBLE) AS vertical_rate,
+  json_extract_string(j, '$.squawk') AS squawk,
+  CAST(json_extract(j, '$.spi') AS BOOLEAN) AS spi,
+  CAST(json_extract(j, '$.position_source') AS BIGINT) AS position_source,
+  TRY_CAST(json_extract_string(j, '$.sensor_timestamp') AS TIMESTAMPTZ) AS sensor_timestamp
+FROM good
+"""
+
+LATEST_REALTIME_STATES_SQL = "WITH r AS (" + TELEMETRY_STREAM_INGEST_SQL + """)
+SELECT message_id, icao24, callsign, sensor_timestamp, velocity, geo_altitude FROM r
+ORDER BY sensor_timestamp DESC NULLS LAST, message_id DESC LIMIT 100
+"""
+
+FLIGHT_PATH_SQL = "WITH r AS (" + TELEMETRY_STREAM_INGEST_SQL + """),
+c AS (SELECT callsign FROM r WHERE callsign IS NOT NULL GROUP BY callsign ORDER BY count(*) DESC, callsign LIMIT 1),
+t AS (SELECT * FROM r WHERE callsign = (SELECT callsign FROM c))
+SELECT sensor_timestamp, longitude, latitude, geo_altitude, velocity, heading, vertical_rate,
+  coalesce(sensor_timestamp = (SELECT min(sensor_timestamp) FROM t), false) AS is_start,
+  coalesce(sensor_timestamp = (SELECT max(sensor_timestamp) FROM t), false) AS is_end
+FROM t
+"""
+
+TELEMETRY_BBOX_FILTER_SQL = "WITH t AS (" + TELEMETRY_BATCH_INGEST_SQL + """)
+SELECT poll_id, state_index, icao24, time, latitude, longitude FROM t
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND latitude BETWEEN 35 AND 60 AND longitude BETWEEN -10 AND 30
+"""
+
+
 def telemetry_bbox_filter(spark: SparkSession, data_dir: str, lamin: float = 35, lamax: float = 60,
                           lomin: float = -10, lomax: float = 30, icao24: list[str] | None = None,
                           time_range: tuple[int, int] | None = None) -> DataFrame:
