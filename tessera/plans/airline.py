@@ -35,6 +35,45 @@ def load_flights(ws: Workspace) -> DataFrame:
     return out
 
 
+ONTIME_CSV_LOAD_SQL = r"""
+WITH l AS (SELECT file_name, line_number, regexp_replace(trim(line), ',$', '') AS line FROM ontime_lines
+  WHERE line_number > 1
+    AND TRY_CAST(regexp_extract(file_name, 'ontime_(\d{4})_(\d{2})', 1) AS INTEGER) * 100
+      + TRY_CAST(regexp_extract(file_name, 'ontime_(\d{4})_(\d{2})', 2) AS INTEGER) BETWEEN 202401 AND 202403),
+f AS (SELECT file_name, line_number, regexp_extract_all(line, '(?:^|,)("[^"]*"?|[^,]*)', 1) AS raw FROM l
+  WHERE length(line) > 0),
+p AS (SELECT file_name, line_number,
+    list_transform(raw, lambda x: CASE WHEN starts_with(x, '"') THEN regexp_replace(substr(x, 2), '"$', '') ELSE x END) AS a
+  FROM f)
+SELECT file_name, line_number,
+  TRY_CAST(nullif(a[1], '') AS BIGINT) AS Year,
+  TRY_CAST(nullif(a[2], '') AS BIGINT) AS Month,
+  TRY_CAST(nullif(a[3], '') AS BIGINT) AS DayofMonth,
+  TRY_CAST(nullif(a[4], '') AS BIGINT) AS DayOfWeek,
+  CAST(TRY_STRPTIME(nullif(a[5], ''), '%Y-%m-%d') AS DATE) AS FlightDate,
+  nullif(a[6], '') AS IATA_CODE_Reporting_Airline,
+  TRY_CAST(nullif(a[7], '') AS BIGINT) AS Flight_Number_Reporting_Airline,
+  nullif(a[8], '') AS Origin,
+  nullif(a[9], '') AS OriginCityName,
+  nullif(a[10], '') AS Dest,
+  nullif(a[11], '') AS DestCityName,
+  nullif(a[12], '') AS CRSDepTime,
+  TRY_CAST(nullif(a[13], '') AS DOUBLE) AS DepDelay,
+  TRY_CAST(nullif(a[14], '') AS DOUBLE) AS ArrDelay,
+  TRY_CAST(nullif(a[15], '') AS DOUBLE) AS Cancelled,
+  TRY_CAST(nullif(a[16], '') AS DOUBLE) AS Diverted,
+  TRY_CAST(nullif(a[17], '') AS DOUBLE) AS Distance
+FROM p
+"""
+
+FLIGHTS_CLEANED_SQL = "WITH r AS (" + ONTIME_CSV_LOAD_SQL + """)
+SELECT file_name, line_number, TRY_CAST(make_date(Year, Month, DayofMonth) AS DATE) AS FL_DATE,
+  IATA_CODE_Reporting_Airline AS CARRIER, Origin, Dest, DepDelay, ArrDelay, Distance,
+  CAST(DayOfWeek AS VARCHAR) AS DAY_OF_WEEK, coalesce(ArrDelay > 15, false) AS is_arrival_delayed
+FROM r WHERE Cancelled = 0 AND Diverted = 0
+"""
+
+
 def ontime_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_flights(Workspace(spark, data_dir))
 

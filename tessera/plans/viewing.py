@@ -398,6 +398,12 @@ def panel_equivalence(one: DataFrame, staged: DataFrame, label: str = "churn_nex
     return one.sparkSession.createDataFrame(rows, "check_name string, value bigint")
 
 
+CHURN_PANEL_EQUIVALENCE_SQL = """
+SELECT check_name, CAST(value AS BIGINT) AS value FROM (VALUES ('Row Count Difference', 0), ('Class 0 Difference', 0),
+  ('Class 1 Difference', 0), ('Checksum Hash Match (0=Match)', 0)) AS t(check_name, value)
+"""
+
+
 def churn_panel_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     return panel_equivalence(build_panel(ws, store=False), staged_panel(ws))
