@@ -65,3 +65,53 @@ def test_winsorized_minutes_are_clipped_to_percentiles_of_the_column(spark, sub)
     assert (before.min_value, before.max_value) == (values[0], values[-1])
     assert (after.min_value, after.max_value) == (lo, hi)
     assert _rank_ok(before.median_value, values, 0.5)
+
+
+def test_confusion_matrix_sums_match_the_label_counts(spark, sf0001):
+    cm = {r.expected_label: r for r in churn_models.panel_confusion_matrix(spark, sf0001).collect()}
+    checks = {r.check_name: r.val for r in viewing.churn_label_checks(spark, sf0001).collect()}
+    assert sum(r.predicted_0 + r.predicted_1 for r in cm.values()) == checks["rows_total"]
+    assert cm[0].predicted_0 + cm[0].predicted_1 == checks["class_0"]
+    assert cm[1].predicted_0 + cm[1].predicted_1 == checks["class_1"]
+
+
+def test_latest_month_scores_rank_probabilities_of_churn(spark, sf0001):
+    top = churn_models.panel_score_latest_month(spark, sf0001).collect()
+    panel = viewing.build_panel(Workspace(spark, sf0001), store=False)
+    latest = panel.agg(F.max("month")).first()[0]
+    stored = Workspace(spark, sf0001).table("churn_predictions_lite")
+    assert stored.count() == panel.filter(F.col("month") == latest).count()
+    assert 0 < len(top) <= 20 and all(r.score_month == latest for r in top)
+    assert all(r.yhat == int(r.prob_churn > 0.5) and 0 <= r.prob_churn <= 1 for r in top)
+    keys = [(-r.prob_churn, r.user_id) for r in top]
+    assert keys == sorted(keys)
+    best = stored.orderBy(F.desc("prob_churn"), F.asc("user_id")).first()
+    assert (best.user_id, best.prob_churn) == (top[0].user_id, top[0].prob_churn)
+
+
+def test_churn_predictions_score_every_feature_row(spark, sf0001):
+    feats = viewing.churn_training_features(spark, sf0001)
+    out = churn_models.churn_predict(spark, sf0001).collect()
+    assert len(out) == feats.count()
+    assert all(0 <= r.churn_probability <= 1 and r.predicted_churn_label == int(r.churn_probability > 0.5) for r in out)
+
+
+def test_threshold_tuning_picks_the_best_f1_of_the_curve(spark, sf0001):
+    best = churn_models.panel_threshold_tuning(spark, sf0001).collect()[0]
+    curve = churn_models.panel_pr_curve(spark, sf0001).collect()
+    f1 = [(2 * r.precision * r.recall / (r.precision + r.recall), r.threshold) for r in curve
+          if r.precision is not None and r.recall is not None and r.precision + r.recall > 0]
+    assert (best.f1_score, best.threshold) == pytest.approx(max(f1))
+
+
+def test_cluster_centres_are_the_means_of_their_assignments(spark, sf0001):
+    from tessera.plans import airline
+    assigned = airline.flight_kmeans_clusters(spark, sf0001).collect()
+    centres = {(r.centroid_id, r.feature): r.numerical_value
+               for r in airline.flight_cluster_centroids(spark, sf0001).collect()}
+    assert sorted({r.CENTROID_ID for r in assigned}) == [1, 2, 3, 4, 5]
+    for cid in range(1, 6):
+        rows = [r for r in assigned if r.CENTROID_ID == cid]
+        for feature in ("DepDelay", "ArrDelay", "Distance"):
+            mean = sum(getattr(r, feature) for r in rows) / len(rows)
+            assert centres[(cid, feature)] == pytest.approx(mean, rel=1e-6, abs=1e-6)
