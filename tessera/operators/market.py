@@ -108,11 +108,11 @@ def price_changes(ticks: DataFrame, minutes=(1, 5, 60)) -> DataFrame:
 def fill_failed_polls(ticks: DataFrame) -> DataFrame:
     """Failed polls (NULL price) take price, change and volume from the asset's latest priced tick
     strictly earlier in time, whatever the arrival order; ``filled`` marks them."""
-    t = ticks.withColumn("_t", micros("ingestion_time")).withColumn("_id", F.monotonically_increasing_id())
+    t = ticks.withColumn("_t", micros("ingestion_time"))
     priced = t.filter(F.col("price_usd").isNotNull()).select(
         "asset", "_t", F.col("price_usd").alias("p"), F.col("change_percent_24h").alias("c"),
         F.col("volume_usd_24h").alias("v"))
-    failed = t.filter(F.col("price_usd").isNull()).select("asset", "_t", "ingestion_time", "_id")
+    failed = t.filter(F.col("price_usd").isNull()).select("asset", "_t", "ingestion_time")
     found = latest_before(priced, failed, "asset", "_t", ["p", "c", "v"], strict=True)
     filled = found.select("ingestion_time", "asset", F.col("_asof.p").alias("price_usd"),
                           F.col("_asof.c").alias("change_percent_24h"), F.col("_asof.v").alias("volume_usd_24h"),
