@@ -88,6 +88,40 @@ def flights_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned(Workspace(spark, data_dir))
 
 
+ONTIME_PARSE_REJECTS_SQL = r"""
+WITH l AS (SELECT file_name, line_number, regexp_replace(trim(line), ',$', '') AS line FROM ontime_lines
+  WHERE line_number > 1
+    AND TRY_CAST(regexp_extract(file_name, 'ontime_(\d{4})_(\d{2})', 1) AS INTEGER) * 100
+      + TRY_CAST(regexp_extract(file_name, 'ontime_(\d{4})_(\d{2})', 2) AS INTEGER) BETWEEN 202401 AND 202403),
+f AS (SELECT file_name, line_number, regexp_extract_all(line, '(?:^|,)("[^"]*"?|[^,]*)', 1) AS raw FROM l
+  WHERE length(line) > 0),
+p AS (SELECT file_name, line_number, len(raw) AS n,
+    list_transform(raw, lambda x: CASE WHEN starts_with(x, '"') THEN regexp_replace(substr(x, 2), '"$', '') ELSE x END) AS a
+  FROM f),
+c AS (SELECT file_name, line_number, n, list_filter([
+      CASE WHEN nullif(a[1], '') IS NOT NULL AND TRY_CAST(nullif(a[1], '') AS BIGINT) IS NULL THEN 'Year' END,
+      CASE WHEN nullif(a[2], '') IS NOT NULL AND TRY_CAST(nullif(a[2], '') AS BIGINT) IS NULL THEN 'Month' END,
+      CASE WHEN nullif(a[3], '') IS NOT NULL AND TRY_CAST(nullif(a[3], '') AS BIGINT) IS NULL THEN 'DayofMonth' END,
+      CASE WHEN nullif(a[4], '') IS NOT NULL AND TRY_CAST(nullif(a[4], '') AS BIGINT) IS NULL THEN 'DayOfWeek' END,
+      CASE WHEN nullif(a[5], '') IS NOT NULL AND TRY_STRPTIME(nullif(a[5], ''), '%Y-%m-%d') IS NULL THEN 'FlightDate' END,
+      CASE WHEN nullif(a[7], '') IS NOT NULL AND TRY_CAST(nullif(a[7], '') AS BIGINT) IS NULL THEN 'Flight_Number_Reporting_Airline' END,
+      CASE WHEN nullif(a[13], '') IS NOT NULL AND TRY_CAST(nullif(a[13], '') AS DOUBLE) IS NULL THEN 'DepDelay' END,
+      CASE WHEN nullif(a[14], '') IS NOT NULL AND TRY_CAST(nullif(a[14], '') AS DOUBLE) IS NULL THEN 'ArrDelay' END,
+      CASE WHEN nullif(a[15], '') IS NOT NULL AND TRY_CAST(nullif(a[15], '') AS DOUBLE) IS NULL THEN 'Cancelled' END,
+      CASE WHEN nullif(a[16], '') IS NOT NULL AND TRY_CAST(nullif(a[16], '') AS DOUBLE) IS NULL THEN 'Diverted' END,
+      CASE WHEN nullif(a[17], '') IS NOT NULL AND TRY_CAST(nullif(a[17], '') AS DOUBLE) IS NULL THEN 'Distance' END], lambda x: x IS NOT NULL) AS unconverted FROM p)
+SELECT file_name, line_number, CAST(n AS BIGINT) AS field_count, n < 17 AS short_row, n > 17 AS long_row, unconverted
+FROM c WHERE n <> 17 OR len(unconverted) > 0
+"""
+
+
+def ontime_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the loaded months that the permissive load padded (short), cut (long) or partly blanked
+    (values that did not convert), so a load can be audited instead of trusted."""
+    lines = ontime.select_months(scan(spark, data_dir, "ontime_lines"), *LOAD_MONTHS)
+    return ontime.parse_rejects(lines)
+
+
 def ontime_file_inventory(spark: SparkSession, data_dir: str, expected: int | None = None) -> DataFrame:
     return ontime.file_inventory(scan(spark, data_dir, "ontime_lines"), expected)
 

@@ -281,3 +281,17 @@ def test_histogram_density_with_a_bandwidth_narrower_than_the_default_grid(spark
         exact = np.exp(-0.5 * ((c - values) / h) ** 2).sum() / (n * h * np.sqrt(2 * np.pi))
         if exact > 1e-300:
             assert abs(r.density - exact) / exact < 0.01
+
+
+def test_parse_rejects_name_short_long_and_unconverted_lines(spark):
+    header = ",".join(ontime.ONTIME_COLUMNS) + ","
+    full = '2024,1,2,2,2024-01-02,AA,12,JFK,"New York, NY",LAX,"Los Angeles, CA",0905,3,-4,0,0,2475,'
+    f = "ontime_2024_01_c000.csv"
+    lines = spark.createDataFrame([
+        (f, 1, header), (f, 2, full), (f, 3, "2024,1,2"), (f, 3, "2024,1,2"),
+        (f, 4, full[:-1] + ",extra,"), (f, 5, full.replace("0905,3,", "0905,soon,").replace("2024-01-02", "2024-02-30")),
+    ], "file_name string, line_number long, line string")
+    rows = sorted((r.line_number, r.field_count, r.short_row, r.long_row, tuple(r.unconverted))
+                  for r in ontime.parse_rejects(lines).collect())
+    assert rows == [(3, 3, True, False, ()), (3, 3, True, False, ()), (4, 18, False, True, ()),
+                    (5, 17, False, False, ("FlightDate", "DepDelay"))]
