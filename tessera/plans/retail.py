@@ -40,6 +40,16 @@ def table_schema_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "ordinal bigint, name string, field_type string, mode string, description string")
 
 
+TABLE_SCHEMA_LISTING_SQL = """
+SELECT CAST(ordinal_position AS BIGINT) AS ordinal, column_name AS name,
+  CASE data_type WHEN 'VARCHAR' THEN 'STRING' WHEN 'BIGINT' THEN 'INTEGER' WHEN 'INTEGER' THEN 'INTEGER'
+    WHEN 'DOUBLE' THEN 'FLOAT' WHEN 'BOOLEAN' THEN 'BOOLEAN' WHEN 'DATE' THEN 'DATE'
+    WHEN 'TIMESTAMP' THEN 'TIMESTAMP' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'TIMESTAMP' ELSE upper(data_type) END AS field_type,
+  CASE WHEN is_nullable = 'YES' THEN 'NULLABLE' ELSE 'REQUIRED' END AS mode, CAST(NULL AS VARCHAR) AS description
+FROM information_schema.columns WHERE table_name = 'superstore'
+"""
+
+
 def subcategories_in_region(spark: SparkSession, data_dir: str, region: str = "West") -> DataFrame:
     return sales.distinct_values(clean_orders(spark, data_dir), "sub_category", F.col("region") == region)
 
