@@ -101,6 +101,17 @@ def telemetry_publish_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+TELEMETRY_PUBLISH_STATES_SQL = "WITH d AS (" + STATE_VECTORS_DECODE_SQL + """)
+SELECT poll_id, state_index, s0 AS icao24, trim(s1) AS callsign, s2 AS origin_country,
+  TRY_CAST(trunc(TRY_CAST(s3 AS DOUBLE)) AS BIGINT) AS time_position, TRY_CAST(trunc(TRY_CAST(s4 AS DOUBLE)) AS BIGINT) AS last_contact,
+  TRY_CAST(s5 AS DOUBLE) AS longitude, TRY_CAST(s6 AS DOUBLE) AS latitude, TRY_CAST(s7 AS DOUBLE) AS baro_altitude,
+  TRY_CAST(s13 AS DOUBLE) AS geo_altitude, TRY_CAST(s8 AS BOOLEAN) AS on_ground, TRY_CAST(s9 AS DOUBLE) AS velocity,
+  TRY_CAST(s10 AS DOUBLE) AS heading, TRY_CAST(s11 AS DOUBLE) AS vertical_rate, s14 AS squawk,
+  TRY_CAST(s15 AS BOOLEAN) AS spi, TRY_CAST(trunc(TRY_CAST(s16 AS DOUBLE)) AS BIGINT) AS position_source, to_timestamp(query_time) AS sensor_timestamp
+FROM d WHERE s9 IS NOT NULL AND s13 IS NOT NULL
+"""
+
+
 def telemetry_label_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.label_diversity(batch_ingest(Workspace(spark, data_dir)), "on_ground")
 
