@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--shuffle-partitions", type=int, default=200)
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
-    parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
+    parser.add_argument("--out", help="write the result here as Parquet instead of printing it (the path must not exist)")
     args = parser.parse_args(argv)
 
     module, _, name = args.job.rpartition(".")
@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     try:
         result = job(spark, args.data_dir)
         if args.out:
-            result.write.mode("overwrite").parquet(args.out)
+            result.write.mode("errorifexists").parquet(args.out)
         elif args.show:
             result.show(args.show, truncate=False)
     finally:
