@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.models import metrics, train
+from tessera.models.store import load_meta
 from tessera.operators import airline
 from tessera.sources import ontime
 from tessera.sources.store import Workspace, report
@@ -184,8 +185,13 @@ def flight_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per cluster and feature, the mean of the assigned flights in original units."""
-    assigned = _clusters(Workspace(spark, data_dir))
+    """Per cluster and feature, the mean of the assigned flights in original units.
+
+    Reads the stored assignments of the saved clusterer; clusters first when there are none yet.
+    """
+    ws = Workspace(spark, data_dir)
+    stored = ws.exists("flight_cluster_assignments") and load_meta(spark, ws.model_path("flight_clusterer"))
+    assigned = ws.table("flight_cluster_assignments") if stored else _clusters(ws)
     means = assigned.groupBy(F.col("CENTROID_ID").alias("centroid_id")).agg(*[F.avg(c).alias(c) for c in CLUSTER_FEATURES])
     return means.unpivot(["centroid_id"], CLUSTER_FEATURES, "feature", "numerical_value")
 
