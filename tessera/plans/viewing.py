@@ -368,8 +368,7 @@ def staged_panel(ws: Workspace) -> DataFrame:
     history = scan(spark, ws.data_dir, "watch_history")
     first, last = panel.month_bounds(history)
     ws.save(panel.month_calendar(spark, first, last), "panel_months")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = users.filter(F.col("user_id").isNotNull()).select("user_id").repartition(parts, "user_id").distinct()
+    ids = panel.grid_ids(users, first, last)
     grid = ws.save(ids.select("user_id", F.explode(panel.month_sequence(first, last)).alias("month")), "panel_grid")
     activity = ws.save(panel.monthly_activity(history), "panel_monthly_activity")
     filled = ws.save(grid.join(activity, ["user_id", "month"], "left").select(
