@@ -53,6 +53,24 @@ REGRESSION_SCHEMA = ("mean_absolute_error double, mean_squared_error double, mea
                      "median_absolute_error double, r2_score double, explained_variance double")
 
 
+def classification_frame(spark, m: dict) -> DataFrame:
+    """One-row frame of classification metrics in ``CLASSIFICATION_SCHEMA`` order."""
+    cols = ["precision", "recall", "accuracy", "f1_score", "log_loss", "roc_auc"]
+    return spark.createDataFrame([tuple(m[c] for c in cols)], CLASSIFICATION_SCHEMA)
+
+
+def regression_frame(spark, m: dict, grade: bool = False) -> DataFrame:
+    """One-row frame of regression metrics, optionally with the fit grade of its R^2."""
+    cols = ["mean_absolute_error", "mean_squared_error", "mean_squared_log_error", "median_absolute_error",
+            "r2_score", "explained_variance"]
+    row = tuple(m[c] for c in cols)
+    schema = REGRESSION_SCHEMA
+    if grade:
+        row += (fit_grade(m["r2_score"]),)
+        schema += ", fit_grade string"
+    return spark.createDataFrame([row], schema)
+
+
 def exact_median(df: DataFrame, col: str, max_gather: int = 100_000) -> float | None:
     """Exact median of the non-NULL values without gathering them in one place.
 

@@ -136,17 +136,6 @@ SELECT file_name, CAST(regexp_extract(file_name, 'ontime_(\\d{4})_(\\d{2})', 1)
 """
 
 
-def _regression_frame(spark: SparkSession, m: dict, grade: bool = False) -> DataFrame:
-    cols = ["mean_absolute_error", "mean_squared_error", "mean_squared_log_error", "median_absolute_error",
-            "r2_score", "explained_variance"]
-    row = tuple(m[c] for c in cols)
-    schema = metrics.REGRESSION_SCHEMA
-    if grade:
-        row += (metrics.fit_grade(m["r2_score"]),)
-        schema += ", fit_grade string"
-    return spark.createDataFrame([row], schema)
-
-
 def flight_arrival_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear model of arrival delay; held-out metrics; saved as ``flight_delay_predictor``."""
     ws = Workspace(spark, data_dir)
@@ -154,7 +143,7 @@ def flight_arrival_delay_regression(spark: SparkSession, data_dir: str) -> DataF
     model, m, _, meta = train.train_regressor(rows, "ArrDelay", REGRESSION_FEATURES,
                                               train.hash_split(rows, ["file_name", "line_number"]))
     train.store(ws, "flight_delay_predictor", model, meta)
-    return _regression_frame(spark, m)
+    return metrics.regression_frame(spark, m)
 
 
 def flight_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

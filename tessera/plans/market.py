@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import utc_date
-from tessera.models import train
+from tessera.models import metrics, train
 from tessera.models.explain import linear_attributions
 from tessera.operators import market, quality
-from tessera.plans.airline import _regression_frame
-from tessera.plans.churn_models import _metrics_frame
 from tessera.sources.store import Workspace
 from tessera.sources.tables import scan
 from tessera.streaming.runner import STREAM_VERSION, drain, table_stream
@@ -97,7 +95,7 @@ def bar_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model, m, _, meta = train.train_classifier(rows, "up_next_min", DIRECTION_FEATURES,
                                                F.unix_micros("bar_time") >= F.col("_cut"))
     train.store(ws, "bar_direction_classifier", model, meta)
-    return _metrics_frame(spark, m)
+    return metrics.classification_frame(spark, m)
 
 
 def tick_ohlc_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +185,7 @@ def train_price_model(ws: Workspace) -> dict:
     newest = ws.save(newest, "price_training_rows")
     model, m, _, meta = train.train_regressor(newest, "price_usd", market.TICK_FEATURES,
                                               train.hash_split(newest, newest.columns))
-    m = {**m, "fit_grade": train.metrics.fit_grade(m["r2_score"])}
+    m = {**m, "fit_grade": metrics.fit_grade(m["r2_score"])}
     meta["metrics"] = m
     train.store(ws, "bitcoin_combined_predictor", model, meta)
     return m
@@ -195,7 +193,7 @@ def train_price_model(ws: Workspace) -> dict:
 
 def price_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear price model on the newest 10,000 combined rows; graded held-out metrics."""
-    return _regression_frame(spark, train_price_model(Workspace(spark, data_dir)), grade=True)
+    return metrics.regression_frame(spark, train_price_model(Workspace(spark, data_dir)), grade=True)
 
 
 def _price_model(ws: Workspace):

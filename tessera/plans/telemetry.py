@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.models import train
+from tessera.models import metrics, train
 from tessera.operators import quality
-from tessera.plans.airline import _regression_frame
 from tessera.sources import telemetry as tm
 from tessera.sources.store import Workspace, report
 from tessera.sources.tables import scan
@@ -204,7 +203,7 @@ def train_velocity(ws: Workspace) -> dict:
 
 def telemetry_velocity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear model of airborne velocity; held-out metrics; saved as ``velocity_model`` with its loss."""
-    return _regression_frame(spark, train_velocity(Workspace(spark, data_dir)))
+    return metrics.regression_frame(spark, train_velocity(Workspace(spark, data_dir)))
 
 
 def telemetry_ground_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
