@@ -155,7 +155,9 @@ SELECT 'flag_duration_anomaly', count(*), count(*) FILTER (WHERE duration_minute
 # Static churn features
 
 
-def _features(ws: Workspace, store: bool = False) -> DataFrame:
+def subscriber_features(ws: Workspace, store: bool = False) -> DataFrame:
+    """Subscriber rows with a non-NULL id and the churn label; optionally stored as the cleaned features
+    and the labelled training table."""
     feats = churn.churn_features(scan(ws.spark, ws.data_dir, "subscribers"))
     if not store:
         return feats
@@ -166,7 +168,7 @@ def _features(ws: Workspace, store: bool = False) -> DataFrame:
 
 def churn_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriber rows with the churn label; stores ``cleaned_features`` and ``churn_features``."""
-    return _features(Workspace(spark, data_dir), store=True)
+    return subscriber_features(Workspace(spark, data_dir), store=True)
 
 
 CHURN_TRAINING_FEATURES_SQL = """
@@ -190,7 +192,7 @@ u AS (SELECT DISTINCT user_id, churn_label FROM f)
 
 def watch_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
-    return churn.watch_time_buckets(_features(ws), dedup_history(ws, store=False))
+    return churn.watch_time_buckets(subscriber_features(ws), dedup_history(ws, store=False))
 
 
 WATCH_TIME_BUCKETS_SQL = _USERS_CTE + """
@@ -214,7 +216,7 @@ SELECT CAST(flag_binge AS BIGINT) AS flag_binge, count(*)::BIGINT AS total_users
 
 
 def plan_region_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = _features(Workspace(spark, data_dir)).filter(F.col("churn_label").isNotNull())
+    feats = subscriber_features(Workspace(spark, data_dir)).filter(F.col("churn_label").isNotNull())
     out = churn.churn_rate_by(feats.withColumn("plan_region_combo", churn.plan_region_combo()), ["plan_region_combo"])
     return out.orderBy(F.desc("churn_rate"), F.asc_nulls_first("plan_region_combo")).limit(10)
 
@@ -228,7 +230,8 @@ FROM f WHERE churn_label IS NOT NULL GROUP BY 1 ORDER BY churn_rate DESC, plan_r
 
 def missing_flags_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
-    flags = churn.missing_flags(scan(spark, data_dir, "subscribers"), _features(ws), dedup_history(ws, store=False))
+    flags = churn.missing_flags(scan(spark, data_dir, "subscribers"), subscriber_features(ws),
+                                dedup_history(ws, store=False))
     return churn.churn_rate_by(flags, ["is_missing_age_band", "is_missing_avg_rating"])
 
 
@@ -246,7 +249,7 @@ FROM x GROUP BY 1, 2
 
 def recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
-    return churn.recency(_features(ws), dedup_history(ws, store=False), AS_OF)
+    return churn.recency(subscriber_features(ws), dedup_history(ws, store=False), AS_OF)
 
 
 RECENCY_FEATURES_SQL = _USERS_CTE + """
@@ -272,7 +275,7 @@ FROM r GROUP BY 1
 
 def enhanced_features(ws: Workspace, store: bool = False) -> DataFrame:
     subs = scan(ws.spark, ws.data_dir, "subscribers")
-    out = churn.enhanced_features(subs, _features(ws), dedup_history(ws, store=False), AS_OF)
+    out = churn.enhanced_features(subs, subscriber_features(ws), dedup_history(ws, store=False), AS_OF)
     return ws.save(out, "churn_features_enhanced") if store else out
 
 
