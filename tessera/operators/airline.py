@@ -76,9 +76,10 @@ def histogram(df: DataFrame, col: str, bins: int = 50, grid: int = 4096) -> Data
         cells = x.groupBy(cell.alias("c")).agg(F.count(F.lit(1)).alias("w"), F.avg("x").alias("m"))
         centre = F.lit(lo) + (F.col("bin") - F.lit(0.5)) * F.lit(width)
         z = (centre - F.col("m")) / F.lit(h)
+        kernel_sum = F.sum(F.col("w") * F.exp(-0.5 * z * z))
         dens = (cells.select("w", "m", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-                .withColumn("bin", F.col("bin").cast("bigint")).groupBy("bin").agg((F.sum(F.col("w") * F.exp(-0.5 * z * z)) / F.lit(n * h * math.sqrt(2 * math.pi)))
-                                    .alias("density")))
+                .withColumn("bin", F.col("bin").cast("bigint")).groupBy("bin")
+                .agg((kernel_sum / F.lit(n * h * math.sqrt(2 * math.pi))).alias("density")))
     else:
         dens = edges.select("bin", F.lit(None).cast("double").alias("density"))
     return (edges.join(counts, "bin", "left").join(dens, "bin", "left")

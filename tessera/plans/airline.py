@@ -110,7 +110,8 @@ c AS (SELECT file_name, line_number, n, list_filter([
       CASE WHEN nullif(a[14], '') IS NOT NULL AND TRY_CAST(nullif(a[14], '') AS DOUBLE) IS NULL THEN 'ArrDelay' END,
       CASE WHEN nullif(a[15], '') IS NOT NULL AND TRY_CAST(nullif(a[15], '') AS DOUBLE) IS NULL THEN 'Cancelled' END,
       CASE WHEN nullif(a[16], '') IS NOT NULL AND TRY_CAST(nullif(a[16], '') AS DOUBLE) IS NULL THEN 'Diverted' END,
-      CASE WHEN nullif(a[17], '') IS NOT NULL AND TRY_CAST(nullif(a[17], '') AS DOUBLE) IS NULL THEN 'Distance' END], lambda x: x IS NOT NULL) AS unconverted FROM p)
+      CASE WHEN nullif(a[17], '') IS NOT NULL AND TRY_CAST(nullif(a[17], '') AS DOUBLE) IS NULL THEN 'Distance' END],
+    lambda x: x IS NOT NULL) AS unconverted FROM p)
 SELECT file_name, line_number, CAST(n AS BIGINT) AS field_count, n < 17 AS short_row, n > 17 AS long_row, unconverted
 FROM c WHERE n <> 17 OR len(unconverted) > 0
 """
