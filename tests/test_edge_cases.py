@@ -295,3 +295,11 @@ def test_parse_rejects_name_short_long_and_unconverted_lines(spark):
                   for r in ontime.parse_rejects(lines).collect())
     assert rows == [(3, 3, True, False, ()), (3, 3, True, False, ()), (4, 18, False, True, ()),
                     (5, 17, False, False, ("FlightDate", "DepDelay"))]
+
+
+def test_grid_ids_are_distinct_and_spread_by_calendar_years(spark):
+    users = spark.createDataFrame([("hot",)] * 50 + [("a",), ("b",), (None,)], "user_id string")
+    ids = panel.grid_ids(users, D(2023, 1, 1), D(2025, 1, 1))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(r.user_id for r in ids.collect()) == ["a", "b", "hot"]
+    assert ids.rdd.getNumPartitions() == configured * 3
