@@ -78,3 +78,16 @@ def test_metrics_of_a_fixed_score_formula(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.4), (1, 0.35), (1, 0.8)], "y long, p double")
     m = metrics.classification_metrics(df, "y", "p")
     assert m["roc_auc"] == pytest.approx(0.75) and m["accuracy"] == pytest.approx(0.75)
+
+
+def test_cache_spread_spreads_only_narrow_inputs(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = train.cache_spread(spark.range(100).coalesce(1))
+    wide = train.cache_spread(spark.range(1000).repartition(cores * 2))
+    try:
+        assert narrow.rdd.getNumPartitions() == cores and narrow.count() == 100
+        assert wide.rdd.getNumPartitions() == cores * 2 and wide.count() == 1000
+        assert narrow.storageLevel.useMemory and wide.storageLevel.useMemory
+    finally:
+        narrow.unpersist()
+        wide.unpersist()
