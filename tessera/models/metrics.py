@@ -81,7 +81,15 @@ def exact_median(df: DataFrame, col: str, max_gather: int = 100_000) -> float |
     holding many rows) collapse into a single pair, so the driver never holds more than
     ``max_gather`` pairs whatever the row count.
     """
-    x = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
+    # Every round re-reads the values; keep the one column at hand instead of recomputing its lineage.
+    x = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x")).persist()
+    try:
+        return _bracketed_median(x, max_gather)
+    finally:
+        x.unpersist()
+
+
+def _bracketed_median(x: DataFrame, max_gather: int) -> float | None:
     n = x.count()
     if n == 0:
         return None
