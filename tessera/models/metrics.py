@@ -22,9 +22,20 @@ def prob_of_one(col: str = "probability") -> Column:
 
 
 def classification_metrics(scored: DataFrame, label: str, prob: str, threshold: float = 0.5) -> dict:
-    """precision, recall, accuracy, f1_score, log_loss and roc_auc of P(label = 1) scores."""
-    y = F.col(label).cast("double")
-    p = F.col(prob)
+    """precision, recall, accuracy, f1_score, log_loss and roc_auc of P(label = 1) scores.
+
+    The label and score are cached as a narrow two-column frame, so the counting pass and the AUC's
+    sort do not both recompute the scoring.
+    """
+    narrow = scored.select(F.col(label).cast("double").alias("y"), F.col(prob).cast("double").alias("p")).persist()
+    try:
+        return _classification_metrics(narrow, threshold)
+    finally:
+        narrow.unpersist()
+
+
+def _classification_metrics(scored: DataFrame, threshold: float) -> dict:
+    y, p = F.col("y"), F.col("p")
     pred = (p > threshold).cast("double")
     clipped = F.least(F.greatest(p, F.lit(EPS)), F.lit(1 - EPS))
     loss = -F.when(y == 1, F.log(clipped)).otherwise(F.log(1 - clipped))
@@ -41,8 +52,8 @@ def classification_metrics(scored: DataFrame, label: str, prob: str, threshold:
           if precision is not None and recall is not None and precision + recall > 0 else None)
     auc = None
     if n and r["ymin"] != r["ymax"]:
-        ev = BinaryClassificationEvaluator(rawPredictionCol=prob, labelCol=label, metricName="areaUnderROC", numBins=0)
-        auc = ev.evaluate(scored.select(F.col(prob).cast("double").alias(prob), y.alias(label)))
+        ev = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="y", metricName="areaUnderROC", numBins=0)
+        auc = ev.evaluate(scored)
     return {"precision": precision, "recall": recall, "accuracy": (r["correct"] / n) if n else None,
             "f1_score": f1, "log_loss": r["log_loss"], "roc_auc": auc}
 
@@ -133,7 +144,15 @@ def _median_from_pairs(sub: DataFrame, a: int, b: int) -> float:
 
 def regression_metrics(scored: DataFrame, label: str, pred: str) -> dict:
     """MAE, MSE, MSLE (NULL when a value is at or below -1), exact median |e|, R^2, explained variance."""
-    y, p = F.col(label).cast("double"), F.col(pred).cast("double")
+    narrow = scored.select(F.col(label).cast("double").alias("y"), F.col(pred).cast("double").alias("p")).persist()
+    try:
+        return _regression_metrics(narrow)
+    finally:
+        narrow.unpersist()
+
+
+def _regression_metrics(scored: DataFrame) -> dict:
+    y, p = F.col("y"), F.col("p")
     e = y - p
     r = scored.agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae"), F.avg(e * e).alias("mse"),
                    F.sum(e * e).alias("sse"), F.var_pop(y).alias("var_y"), F.var_pop(e).alias("var_e"),
