@@ -7,6 +7,7 @@ import numpy as np
 HIDDEN = 16
 #: Steps that gradients flow back through; the state itself is carried on across windows.
 WINDOW_STEPS = 16
+LEAST_STEPS = 200
 
 
 def shapes(classes: int) -> list[tuple[int, ...]]:
@@ -91,24 +92,28 @@ class Learner:
         self.mean, self.square, self.steps = np.zeros_like(weights), np.zeros_like(weights), 0
 
     def learn(self, tokens: np.ndarray) -> None:
-        """Learn from one sequence of texts, each ended by class 0, dealt into parallel streams."""
+        """Learn from one sequence of texts, each ended by class 0, dealt into parallel streams.
+
+        A sequence too short for ``LEAST_STEPS`` steps is gone through again until it gives that many.
+        """
         streams = int(np.clip(len(tokens) // (WINDOW_STEPS * 200), 8, 256))
         length = -(-len(tokens) // streams)
         dealt = np.zeros(streams * length, dtype=np.int64)
         dealt[:len(tokens)] = tokens
         dealt = dealt.reshape(streams, length).T
         before = np.vstack([np.zeros((1, streams), dtype=np.int64), dealt[:-1]])
-        state = np.zeros((streams, HIDDEN), dtype=np.float32)
-        for at in range(0, length, WINDOW_STEPS):
-            change, state, _ = gradient(
-                self.weights, self.classes, before[at:at + WINDOW_STEPS], dealt[at:at + WINDOW_STEPS], state
-            )
-            change /= max(1.0, float(np.linalg.norm(change)))
-            self.steps += 1
-            self.mean += 0.1 * (change - self.mean)
-            self.square += 0.01 * (change * change - self.square)
-            mean, square = self.mean / (1 - 0.9 ** self.steps), self.square / (1 - 0.99 ** self.steps)
-            self.weights -= self.rate / (1 + self.steps / 500) * mean / (np.sqrt(square) + 1e-6)
+        for _ in range(-(-LEAST_STEPS * WINDOW_STEPS // length) if length < LEAST_STEPS * WINDOW_STEPS // 2 else 1):
+            state = np.zeros((streams, HIDDEN), dtype=np.float32)
+            for at in range(0, length, WINDOW_STEPS):
+                change, state, _ = gradient(
+                    self.weights, self.classes, before[at:at + WINDOW_STEPS], dealt[at:at + WINDOW_STEPS], state
+                )
+                change /= max(1.0, float(np.linalg.norm(change)))
+                self.steps += 1
+                self.mean += 0.1 * (change - self.mean)
+                self.square += 0.01 * (change * change - self.square)
+                mean, square = self.mean / (1 - 0.9 ** self.steps), self.square / (1 - 0.99 ** self.steps)
+                self.weights -= self.rate / (1 + self.steps / 500) * mean / (np.sqrt(square) + 1e-6)
 
 
 def log_likelihoods(weights: np.ndarray, classes: int, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
