@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
@@ -24,7 +25,9 @@ def save_model(spark: SparkSession, path: str, model: PipelineModel, meta: dict)
 def load_meta(spark: SparkSession, path: str) -> dict | None:
     try:
         rows = spark.read.text(f"{path}/meta").collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if not rows:
         return None

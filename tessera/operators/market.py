@@ -41,8 +41,8 @@ def series_checks(bars: DataFrame) -> DataFrame:
         F.count_if(F.greatest(*[F.col(c) < 0 for c in BAR_PRICES])).alias("negative_price_rows"),
         F.count_if(F.col("Close").isNull()).alias("null_close_rows"),
         F.count_if(F.col("Volume") == 0).alias("zero_volume_rows"))
-    span = F.floor((F.unix_micros(ntz_as_utc("last_bar")) - F.unix_micros(ntz_as_utc("first_bar")))
-                   / F.lit(60_000_000)) + 1
+    first, last = (F.floor(F.unix_micros(ntz_as_utc(end)) / F.lit(60_000_000)) for end in ("first_bar", "last_bar"))
+    span = last - first + 1
     return agg.select("symbol", "bar_rows", (F.col("bar_rows") - F.col("_distinct")).cast("bigint").alias("duplicate_rows"),
                       "first_bar", "last_bar", (span - F.col("_minutes")).cast("bigint").alias("missing_minutes"),
                       F.col("negative_price_rows").cast("bigint"), F.col("null_close_rows").cast("bigint"),

@@ -217,6 +217,13 @@ def price_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_errors(Workspace(spark, data_dir))
 
 
+def price_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the saved price model is off on average, per asset; repeated ticks count as often as they occur."""
+    return price_prediction_errors(spark, data_dir).groupBy("asset").agg(
+        F.count(F.lit(1)).alias("predictions"), F.avg("prediction_error").alias("average_absolute_error"),
+        F.avg("error_percentage").alias("average_error_percentage"))
+
+
 def price_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset, the five newest rows explained: baseline plus the five largest signed attributions."""
     ws = Workspace(spark, data_dir)

@@ -56,16 +56,18 @@ def batch_ingest(ws: Workspace) -> DataFrame:
     """Normalize polled states; write one JSONL snapshot per poll; append them to the telemetry table.
 
     Snapshots are partitioned by query time, so each poll gets its own folder and an empty poll gets
-    none; NULL fields are left out of the JSON. The append replaces only the partitions of the polls
-    just read, so re-running the same polls does not duplicate them.
+    none; NULL fields are left out of the JSON. Polls that the telemetry table already holds are not written
+    again, so a re-run neither duplicates them nor lands their snapshots anew.
     """
     states = ws.save(tm.normalize_states(decoded(ws)), "telemetry_states")
-    snapshot = states.drop("poll_id", "state_index")
+    ws.ensure_table("telemetry", tm.TELEMETRY_SCHEMA + ", query_time bigint", partition_by=["query_time"])
+    landed = ws.table("telemetry").select("query_time").distinct()
+    snapshot = ws.save(states.drop("poll_id", "state_index").join(landed, "query_time", "left_anti")
+                       .select(*[c for c in states.columns if c not in ("poll_id", "state_index")]), "telemetry_new_states")
     snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("query_time") \
         .json(landing_dir(ws))
-    ws.ensure_table("telemetry", tm.TELEMETRY_SCHEMA + ", query_time bigint", partition_by=["query_time"])
     snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(ws.qualified("telemetry"))
-    report("telemetry_batch_ingest", rows_appended=states.count())
+    report("telemetry_batch_ingest", rows_appended=snapshot.count())
     return states.drop("query_time")
 
 

@@ -305,7 +305,7 @@ def build_panel(ws: Workspace, extended: bool = False, store: bool = True) -> Da
     users = scan(ws.spark, ws.data_dir, "subscribers")
     history = scan(ws.spark, ws.data_dir, "watch_history")
     out = panel.churn_panel(users, history, extended=extended)
-    return ws.save(out, "feat_churn_lite_extended" if extended else "feat_churn_lite") if store else out
+    return ws.save(out, "feat_churn_lite") if store else out
 
 
 def churn_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,7 +314,10 @@ def churn_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_panel_extended(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel plus distinct watch days, mean session minutes and days since the previous month start."""
+    """The panel plus distinct watch days, mean session minutes and days since the previous month start.
+
+    Stored as ``feat_churn_lite`` too, in place of the plain panel, whose columns it keeps.
+    """
     return build_panel(Workspace(spark, data_dir), extended=True)
 
 

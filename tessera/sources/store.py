@@ -62,7 +62,8 @@ class Workspace:
              sort_within: list[str] | None = None) -> DataFrame:
         """Replace table ``name`` with ``df`` (idempotent) and return a scan of the written table."""
         if sort_within:
-            df = df.sortWithinPartitions(*sort_within)
+            # The writer keeps this order only if the partition columns lead it.
+            df = df.sortWithinPartitions(*(partition_by or []), *sort_within)
         writer = df.write.mode("overwrite").format("parquet").option("path", self.path("tables", name))
         if partition_by:
             writer = writer.partitionBy(*partition_by)

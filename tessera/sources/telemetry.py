@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,10 +98,20 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     """
     fields = [T.StructField(n, T.StringType() if n == "sensor_timestamp" else t) for n, t in REALTIME_FIELDS]
     schema = T.StructType(fields + [T.StructField("_corrupt", T.StringType())])
-    parsed = raw.withColumn("_m", F.from_json("data", schema, {"mode": "PERMISSIVE",
-                                                               "columnNameOfCorruptRecord": "_corrupt"}))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = raw.withColumn("_m", F.from_json("data", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
+                                                               **strict}))
     is_object = F.ltrim(F.col("data")).startswith("{")
-    bad = ~F.coalesce(is_object, F.lit(False)) | F.col("_m").isNull() | F.col("_m._corrupt").isNotNull()
+    # Inside brackets, anything before or after the one object makes the array malformed or longer.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "data", F.lit("]")), "array<string>", strict)) == 1
+    kinds = [(n, ("STRING", "BIGINT", "VOID") if n == "squawk" else ("STRING", "VOID"))
+             for n, t in REALTIME_FIELDS if isinstance(t, T.StringType) or n == "sensor_timestamp"]
+    variant = F.try_parse_json("data")
+    misfit = [F.coalesce(~F.schema_of_variant(F.try_variant_get(variant, f"$.{n}", "variant")).isin(*kind), F.lit(False))
+              for n, kind in kinds]
+    not_a_number = [F.coalesce(F.isnan(f"_m.{n}"), F.lit(False)) for n, t in REALTIME_FIELDS if isinstance(t, T.DoubleType)]
+    bad = (~F.coalesce(is_object & alone, F.lit(False)) | F.col("_m").isNull() | F.col("_m._corrupt").isNotNull()
+           | reduce(or_, misfit + not_a_number))
     cols = [F.col(f"_m.{n}").alias(n) for n, _ in REALTIME_FIELDS if n != "sensor_timestamp"]
     cols.append(F.col("_m.sensor_timestamp").try_cast("timestamp").alias("sensor_timestamp"))
     return parsed.select("message_id", "publish_time", "data", *cols, bad.alias("_bad"))

@@ -8,14 +8,11 @@ with the checkpointed source offsets this gives exactly-once tables.
 
 from __future__ import annotations
 
-import logging
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-log = logging.getLogger(__name__)
-
 STREAM_VERSION = "v1"
 
 
@@ -47,19 +44,24 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All committed batches of a batch-keyed table (an empty frame before the first batch)."""
     try:
         return spark.read.parquet(path).drop("batch_id")
-    except Exception:
+    except AnalysisException as error:
+        # Nothing was written yet, or only batches without rows.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 
-def drain(query: StreamingQuery, timeout_s: float = 600) -> None:
-    """Wait for an ``availableNow`` run to finish, at most ``timeout_s``; then stop cleanly.
+def drain(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait until an ``availableNow`` run has taken everything in.
 
-    A failure inside the query is raised here, after the query has stopped.
+    With ``timeout_s``, a run that takes longer is stopped and ``TimeoutError`` raised, so that a partial table is
+    never taken for the whole result; the next run resumes where it stopped. A failure inside the query is raised too.
     """
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        log.warning("stream %s still running after %ss; stopping it", query.name, timeout_s)
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
+        raise TimeoutError(f"stream {query.name} was still running after {timeout_s} s")
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(f"stream {query.name} failed: {exc}")

@@ -16,7 +16,7 @@ QUARANTINE_SCHEMA = "message_id string, publish_time timestamp, data string"
 
 
 def ingest_messages(spark: SparkSession, data_dir: str, root: str, files_per_batch: int | None = None,
-                    timeout_s: float = 600) -> tuple[DataFrame, DataFrame]:
+                    timeout_s: float | None = None) -> tuple[DataFrame, DataFrame]:
     """Consume the message table as a stream into the realtime and quarantine tables.
 
     Returns both tables as they stand after the run. Re-running resumes from the checkpoint, so the
@@ -39,7 +39,7 @@ def ingest_messages(spark: SparkSession, data_dir: str, root: str, files_per_bat
 
 
 def score_messages(spark: SparkSession, data_dir: str, root: str, model: PipelineModel,
-                   timeout_s: float = 600) -> DataFrame:
+                   timeout_s: float | None = None) -> DataFrame:
     """Predict velocity for each good message as it arrives; geo altitude feeds the altitude feature."""
     base = f"{root}/{STREAM_VERSION}"
     stream = parse_messages(table_stream(spark, data_dir, "state_messages")).filter(~F.col("_bad"))
@@ -55,7 +55,7 @@ def score_messages(spark: SparkSession, data_dir: str, root: str, model: Pipelin
 
 
 def landing_zone_retrain(spark: SparkSession, landing_glob: str, schema: str, root: str, train_fn,
-                         files_per_batch: int = 25, timeout_s: float = 1800) -> DataFrame:
+                         files_per_batch: int = 25, timeout_s: float | None = None) -> DataFrame:
     """Each micro-batch of newly landed JSON files is appended to the growing table, the model is
     retrained on everything landed so far, and the new rows' predictions are stored under the batch id.
 
