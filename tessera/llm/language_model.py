@@ -166,13 +166,13 @@ def score_texts(documents: DataFrame, key: str, text: str, training: Column) ->
         scored, f"key {kind}, print long, n_tokens long, frequent long, logs double, network double"
     )
     # Copies of a row are counted together, so their sums are shared out again.
-    copies = rows.groupBy("key", "print").agg(F.count("*").alias("copies"))
+    copies = rows.groupBy(F.col("key").alias("__row"), F.col("print").alias("__text")).agg(F.count("*").alias("copies"))
     joined = (
         rows.select("text", "key", "print").mapInArrow(rare, f"key {kind}, print long, word long")
         .groupBy("key", "print", "word").agg(F.count("*").alias("times"))
         .join(counts.select("word", "n"), "word").groupBy("key", "print")
         .agg(F.sum("times").alias("__known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("__logs"))
-        .join(copies, ["key", "print"])
+        .join(copies, F.col("key").eqNullSafe(F.col("__row")) & (F.col("print") == F.col("__text")))
         .select(F.col("key").alias("__key"), F.col("print").alias("__print"), (F.col("__known") / F.col("copies")).alias("__known"),
                 (F.col("__logs") / F.col("copies")).alias("__logs"))
     )
