@@ -24,8 +24,11 @@ SHINGLE_WORDS = 5
 MANTISSA_BITS = 10
 BUCKETS = 64
 BAND_REGISTERS = 4
-#: Buckets of a band with at most this many documents compare all of them; larger ones are split by a second band.
+#: Buckets of a band with at most this many documents compare all of them; those in larger ones are dealt by wide bands.
 SMALL_BUCKET = 12
+#: Registers of a wide band, and how often all registers are shuffled and cut into wide bands.
+WIDE_REGISTERS = 8
+WIDE_SHUFFLES = 6
 #: How far an estimate may lie below the threshold: about five standard errors of 64 registers.
 ESTIMATE_MARGIN = 0.25
 #: Texts hashed in one step.
@@ -101,6 +104,20 @@ def estimated_similarity(bands: Column, others: Column, size: Column, other: Col
     return (equal / filled - chance) / (1 - chance)
 
 
+def wide_bands(bands: Column) -> Column:
+    """Hashes of eight registers each, from several shuffles of the registers; those without shingles are left out."""
+    found = F.flatten(F.transform(bands, lambda band: F.array(
+        *[F.shiftrightunsigned(band, 16 * lane).bitwiseAND(F.lit(0xFFFF)) for lane in range(BAND_REGISTERS)]
+    )))
+    random = np.random.default_rng(0)
+    chosen = np.concatenate([random.permutation(BUCKETS).reshape(-1, WIDE_REGISTERS) for _ in range(WIDE_SHUFFLES)])
+    # The registers are bound once per document, as the only element of an array.
+    return F.flatten(F.transform(F.array(found), lambda own: F.array_compact(F.array(*[
+        F.when(F.greatest(*[own[at] for at in places]) > 0, F.xxhash64(F.lit(number), *[own[at] for at in places]))
+        for number, places in enumerate(chosen.tolist())
+    ]))))
+
+
 def _pairs(members: DataFrame, keys: list[str]) -> DataFrame:
     """All pairs of each bucket's members."""
     other = members.select(*keys, F.col("key").alias("b"))
@@ -110,22 +127,16 @@ def _pairs(members: DataFrame, keys: list[str]) -> DataFrame:
 def candidate_pairs(sketches: DataFrame) -> DataFrame:
     """Pairs (a, b) of sketched documents that share a band.
 
-    Crowded buckets are split by each further band their documents share. What is still crowded then holds
-    documents alike in eight registers, which are compared with the bucket's first and last document.
+    Documents of crowded buckets are dealt anew by wide bands, which tell more of them apart. What is still crowded
+    then holds documents alike in eight registers, which are compared with the bucket's first and last document.
     """
     banded = sketches.select("key", "bands", F.posexplode("bands").alias("slot", "band")).where("band <> 0")
     sizes = banded.groupBy("slot", "band").agg(F.count("*").alias("n")).where("n > 1")
     shared = banded.select("key", "slot", "band").join(sizes, ["slot", "band"])
     small = _pairs(shared.where(F.col("n") <= SMALL_BUCKET), ["slot", "band"])
 
-    crowded = shared.where(F.col("n") > SMALL_BUCKET).groupBy("key").agg(
-        F.sort_array(F.collect_set(F.struct("slot", "band"))).alias("own")
-    )
-    split = (
-        crowded.select("key", "own", F.posexplode("own").alias("at", "one"))
-        .select("key", "one", F.explode(F.slice("own", F.col("at") + 2, F.size("own"))).alias("two"))
-        .select("key", F.xxhash64("one", "two").alias("cell"))
-    )
+    crowded = shared.where(F.col("n") > SMALL_BUCKET).select("key").distinct()
+    split = sketches.join(crowded, "key").select("key", F.explode(wide_bands(F.col("bands"))).alias("cell"))
     cells = split.groupBy("cell").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
     split = split.join(cells.where("n > 1"), "cell")
     close = _pairs(split.where(F.col("n") <= SMALL_BUCKET), ["cell"])
