@@ -57,6 +57,14 @@ class PieceModel(dict):
         self.longest = max(map(len, self.ids))
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces must hold space marks at their start only")
+        # Lengths of the pieces that end in given letters, the longest first; any single character is a piece.
+        tails: dict[str, set[int]] = {}
+        for piece in self.ids:
+            tails.setdefault(piece[-3:], {1}).add(len(piece))
+        for tail in tails:
+            if len(tail) == 3 and tail[1:] in self.ids:
+                tails[tail].add(2)
+        self.tails = {tail: sorted(lengths, reverse=True) for tail, lengths in tails.items()}
         self.halves: dict[str, tuple[str, str]] = {}
         self.stands = lru_cache(1 << 17)(self._stands)
 
@@ -103,33 +111,38 @@ class PieceModel(dict):
 
     def segment(self, text: str) -> Iterator[int]:
         """Ids of one stretch of text, as soon as they are certain."""
-        last = {0: (0, "")}
+        last = {0: ""}
         done = 0
-        ids, stands = self.ids, self.stands
+        keep = 4 * self.longest
+        ids, stands, tails = self.ids, self.stands, self.tails
         for end in range(1, len(text) + 1):
-            for start in range(max(end - self.longest, done), end):
+            lengths = end > 2 and tails.get(text[end - 3:end]) or end > 1 and tails.get(text[end - 2:end]) or (1,)
+            for length in lengths:
+                start = end - length
+                if start < done:
+                    continue
                 piece = text[start:end]
-                if (piece in ids or end - start == 1) and (not start or stands(last[start][1], piece)):
-                    last[end] = (start, piece)
+                if (length == 1 or piece in ids) and (not start or stands(last[start], piece)):
+                    last[end] = piece
                     break
-            if end - done >= 4 * self.longest:
+            if end - done >= keep:
                 # Boundaries that the paths of all open positions share are final.
                 paths = [self._path(last, place, done) for place in range(end - self.longest + 1, end + 1)]
                 shared = set(paths[0]).intersection(*paths[1:])
                 final = [place for place in paths[0] if place in shared]
                 if final:
-                    yield from self._final([last[place][1] for place in final])
+                    yield from self._final([last[place] for place in final])
                     done = final[-1]
-                    last = {place: way for place, way in last.items() if place >= done}
-        yield from self._final([last[place][1] for place in self._path(last, len(text), done)])
+                    last = {place: piece for place, piece in last.items() if place >= done}
+        yield from self._final([last[place] for place in self._path(last, len(text), done)])
 
     @staticmethod
-    def _path(last: dict[int, tuple[int, str]], place: int, done: int) -> list[int]:
+    def _path(last: dict[int, str], place: int, done: int) -> list[int]:
         """Ends of the pieces that lead from the final boundary to a position."""
         path = []
         while place > done:
             path.append(place)
-            place = last[place][0]
+            place -= len(last[place])
         return path[::-1]
 
     def __missing__(self, word: str) -> bytes:
