@@ -24,9 +24,11 @@ def split_kinds(df: DataFrame, features: Sequence[str]) -> tuple[list[str], list
     return numeric, categorical
 
 
-def feature_stages(df: DataFrame, features: Sequence[str], output: str = "features", impute: bool = True) -> list:
+def feature_stages(df: DataFrame, features: Sequence[str], output: str = "features", impute: bool = True,
+                   constant: Sequence[str] = ()) -> list:
+    """The preparation steps; ``constant`` features become 0, so that a linear model gives them no weight."""
     numeric, categorical = split_kinds(df, features)
-    casts = [f"CAST(`{c}` AS DOUBLE) AS `__num_{c}`" for c in numeric]
+    casts = [f"{'0D' if c in constant else f'CAST(`{c}` AS DOUBLE)'} AS `__num_{c}`" for c in numeric]
     casts += [f"CAST(`{c}` AS STRING) AS `__cat_{c}`" for c in categorical]
     stages: list = [SQLTransformer(statement=f"SELECT *, {', '.join(casts)} FROM __THIS__")]
     num_cols = [f"__num_{c}" for c in numeric]
@@ -45,9 +47,6 @@ def feature_stages(df: DataFrame, features: Sequence[str], output: str = "featur
     return stages
 
 
-def fit(train: DataFrame, features: Sequence[str], estimator, impute: bool = True) -> PipelineModel:
-    return Pipeline(stages=feature_stages(train, features, impute=impute) + [estimator]).fit(train)
-
-
-def internal_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c.startswith("__")]
+def fit(train: DataFrame, features: Sequence[str], estimator, impute: bool = True,
+        constant: Sequence[str] = ()) -> PipelineModel:
+    return Pipeline(stages=feature_stages(train, features, impute=impute, constant=constant) + [estimator]).fit(train)

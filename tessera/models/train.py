@@ -125,9 +125,14 @@ def train_regressor(df: DataFrame, label: str, features: Sequence[str], holdout:
     est = LinearRegression(labelCol="__label", featuresCol="features", solver=solver,
                            maxIter=params.get("maxIter", 100), regParam=params.get("regParam", 0.0))
     train = cache_spread(train)
-    model = prepare.fit(train, features, est)
     numeric, _ = prepare.split_kinds(train, features)
-    means = dict(zip(numeric, train.agg(*[F.avg(F.col(c).cast("double")) for c in numeric]).first())) if numeric else {}
+    values = [F.col(c).cast("double") for c in numeric]
+    means, constant = {}, []
+    if numeric:
+        found = train.agg(*[F.struct(F.avg(v), F.min(v), F.max(v)) for v in values]).first()
+        means = {c: mean for c, (mean, _, _) in zip(numeric, found)}
+        constant = [c for c, (_, low, high) in zip(numeric, found) if low == high]
+    model = prepare.fit(train, features, est, constant=constant)
     train.unpersist()
     test = data.filter(F.col("__holdout"))
     scored = model.transform(test)

@@ -32,18 +32,26 @@ REALTIME_FIELDS = [
 ]
 
 
+#: Marks a number while it travels through the JSON parser as a string; a private-use character.
+NUMBER_MARK = "\uE000"
+#: What lies before a number, whole strings included, and the number itself.
+NEXT_NUMBER = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'
+
+
 def decode_state_vectors(polls: DataFrame) -> DataFrame:
     """One row per positional state array; slots as text (numbers keep their JSON literal).
 
-    ``from_json`` with ``array<array<string>>`` keeps each slot's raw JSON text, so mixed-type arrays
-    decode without a Python parser; a null or absent ``states`` yields no rows.
+    ``from_json`` with ``array<array<string>>`` decodes mixed-type arrays without a Python parser. It would
+    rewrite numbers (1.50 as 1.5), so they pass it as marked strings. A null or absent ``states`` yields no rows.
     """
+    marked = F.regexp_replace("payload", NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
     parsed = polls.select("poll_id", "query_time",
-                          F.from_json("payload", "struct<states: array<array<string>>>").alias("j"))
+                          F.from_json(marked, "struct<states: array<array<string>>>").alias("j"))
     exploded = parsed.select("poll_id", "query_time", F.posexplode("j.states").alias("state_index", "s"))
     return exploded.select("poll_id", "query_time", F.col("state_index").cast("bigint"),
                            F.size("s").cast("bigint").alias("slot_count"),
-                           *[F.get(F.col("s"), i).alias(f"s{i}") for i in range(SLOTS)])
+                           *[F.regexp_replace(F.get(F.col("s"), i), f'"{NUMBER_MARK}([^"]*)"|{NUMBER_MARK}', "$1").alias(f"s{i}")
+                             for i in range(SLOTS)])
 
 
 def normalize_states(states: DataFrame, limit_per_poll: int = 500) -> DataFrame:

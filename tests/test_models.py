@@ -22,6 +22,15 @@ def test_one_feature_regression_is_least_squares(spark):
     assert meta["intercept"] == pytest.approx(intercept, rel=1e-6)
 
 
+def test_constant_features_get_no_weight(spark):
+    rows = [(float(x), 0.1 + 0.2, 1234.56789, 3.0 * x + 2.0) for x in range(200)]
+    df = spark.createDataFrame(rows, "x double, a double, b double, y double")
+    model, _, _, meta = train.train_regressor(df, "y", ["a", "x", "b"], F.lit(False))
+    assert meta["coefficients"] == [0.0, pytest.approx(3.0), 0.0]
+    other = spark.createDataFrame([(1.0, 9.0, -5.0)], "x double, a double, b double")
+    assert model.transform(other).first()["prediction"] == pytest.approx(5.0)
+
+
 def test_logistic_recovers_a_planted_signal_and_probabilities_sum_to_one(spark):
     rng = random.Random(6)
     rows = []

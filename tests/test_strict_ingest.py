@@ -11,7 +11,7 @@ from tessera.plans import market, telemetry
 from tessera.plans.viewing import churn_panel_extended
 from tessera.sources.ontime import parse_ontime
 from tessera.sources.store import Workspace
-from tessera.sources.telemetry import parse_messages
+from tessera.sources.telemetry import decode_state_vectors, parse_messages
 from tessera.streaming.runner import drain
 
 
@@ -75,3 +75,13 @@ def test_price_error_means_follow_the_errors(spark, sf0001):
         assert row["predictions"] == len(own)
         assert row["average_absolute_error"] == pytest.approx(own["prediction_error"].astype(float).mean())
         assert row["average_error_percentage"] == pytest.approx(own["error_percentage"].astype(float).mean())
+
+
+def test_state_slots_keep_number_literals(spark):
+    # Made-up poll: numbers in several notations, digits inside strings, an escaped quote and a nested array.
+    payload = r'{"time": 12, "states": [["a1 2", 1.50, 1e3, 0.0004, 1234567890.5, -7, "say \"3\", 4", [12, 8.40, "5"], true, null]]}'
+    row = decode_state_vectors(spark.createDataFrame([(1, 2, payload), (2, 2, '{"states": null}'), (3, 2, None)],
+                                                     "poll_id long, query_time long, payload string")).collect()
+    assert [[r[f"s{i}"] for i in range(11)] for r in row] == [
+        ["a1 2", "1.50", "1e3", "0.0004", "1234567890.5", "-7", 'say "3", 4', '[12,8.40,"5"]', "true", None, None]
+    ]
