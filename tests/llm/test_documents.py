@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm.license_scan import scan_licenses
-from tessera.llm.near_duplicates import link_near_duplicates
+from tessera.llm.near_duplicates import alike, link_near_duplicates
 from tessera.llm.packing import balance, pack_documents
 from tessera.llm.quality_rules import judge_quality
 from tessera.llm.repeated_passages import remove_repeated_passages
@@ -70,6 +70,35 @@ def test_near_duplicates_match_brute_force(corpus):
     }
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_many_variants_of_one_template_match_brute_force(spark, prose, percent):
+    # Made-up variants: every text changes two words of one template, so only some pairs are alike enough.
+    template, pick = prose(150, 7).split(" "), np.random.default_rng(5)
+    rows = []
+    for key in range(400):
+        words = list(template)
+        for at in pick.choice(150, 2, replace=False).tolist():
+            words[at] = f"changed{pick.integers(3)}"
+        rows.append((key, " ".join(words)))
+    sets = [shingles(text) for _, text in rows]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if one == high else one for one in group]
+    found = link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", percent)
+    assert {row["key"]: row["component"] for row in found.collect()} == dict(enumerate(group))
+
+
+def test_sets_are_compared_all_with_all():
+    sets = [set(range(10)), set(range(9)), set(range(100, 9000)), set(range(100, 8000)), {5}]
+    flat = np.array([one for own in sets for one in sorted(own)], dtype=np.uint64)
+    expected = [[100 * len(a & b) >= 85 * len(a | b) for b in sets] for a in sets]
+    assert alike(flat, np.array([len(own) for own in sets]), 85).tolist() == expected
+
+
 def test_repeated_passages_match_brute_force(corpus):
     given = texts(corpus)
     first, expected = {}, {}
