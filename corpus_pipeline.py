@@ -19,6 +19,9 @@ from tessera.llm.repeated_passages import remove_repeated_passages
 from tessera.sources.store import shared_root
 from tessera.sources.tables import scan
 
+#: Least similarity, in percent of common five-word shingles, at which two documents count as near copies.
+NEAR_COPY_PERCENT = 80
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -27,7 +30,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    dropped = link_near_duplicates(docs, "doc_id", "text").where(~F.col("kept")).select(F.col("key").alias("doc_id"))
+    groups = link_near_duplicates(docs, "doc_id", "text", NEAR_COPY_PERCENT)
+    dropped = groups.where(~F.col("kept")).select(F.col("key").alias("doc_id"))
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_near_copies
 from tessera.llm.license_scan import scan_licenses
 from tessera.llm.near_duplicates import alike, link_near_duplicates
 from tessera.llm.packing import balance, pack_documents
@@ -92,6 +93,15 @@ def test_many_variants_of_one_template_match_brute_force(spark, prose, percent):
     assert {row["key"]: row["component"] for row in found.collect()} == dict(enumerate(group))
 
 
+def test_pipeline_drops_copies_that_are_four_fifths_alike(spark, prose):
+    # Made-up texts of 100 words; one changed word in each half leaves 86 of 106 shingles in common.
+    words = prose(100, 11).split(" ")
+    near = [*words[:30], "changed", *words[31:70], "changed", *words[71:]]
+    assert 80 <= 100 * len(shingles(" ".join(words)) & shingles(" ".join(near))) / len(shingles(" ".join(words)) | shingles(" ".join(near))) < 85
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near)), (3, prose(100, 12))], "doc_id long, text string")
+    assert sorted(row["doc_id"] for row in keep_one_of_near_copies(spark, docs, "").collect()) == [1, 3]
+
+
 def test_sets_are_compared_all_with_all():
     sets = [set(range(10)), set(range(9)), set(range(100, 9000)), set(range(100, 8000)), {5}]
     flat = np.array([one for own in sets for one in sorted(own)], dtype=np.uint64)
