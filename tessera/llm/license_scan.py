@@ -20,21 +20,41 @@ WINDOW_SIZES = (1, 4, 16)
 BANDS = 4
 LEAST_CONTAINMENT = 0.8
 
+#: GNU licenses: name, what the notice calls the work, the license's title and its version.
+GNU_LICENSES = (
+    ("AGPL-3.0", "program", "Affero General", "3"),
+    ("GPL-2.0", "program", "General", "2"),
+    ("GPL-3.0", "program", "General", "3"),
+    ("LGPL-2.1", "library", "Lesser General", "2.1"),
+    ("LGPL-3.0", "program", "Lesser General", "3"),
+)
+CREATIVE_COMMONS = (
+    ("BY", "Attribution"), ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-SA", "Attribution-ShareAlike"),
+)
 #: License and the notice that grants it.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files, to deal in the Software without restriction"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((f"CC-{code}-4.0", f"Licensed under CC {code} 4.0.") for code, _ in CREATIVE_COMMONS),
+    *((f"CC-{code}-4.0", f"This work is licensed under a Creative Commons {title} 4.0 International License")
+      for code, title in CREATIVE_COMMONS),
+    *((name, f"This work is licensed under the GNU {title} Public License, version {version}.")
+      for name, _, title, version in GNU_LICENSES),
+    *((name, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {title} Public "
+             f"License as published by the Free Software Foundation, either version {version} of the License, or (at your "
+             "option) any later version.") for name, work, title, version in GNU_LICENSES),
 )
 
 
@@ -85,6 +105,8 @@ def scan_licenses(documents: DataFrame, text: str, notices: tuple[tuple[str, str
                   least: float = LEAST_CONTAINMENT) -> DataFrame:
     """Add ``licenses``: name and containment of every notice of which a text holds at least the share ``least``.
 
+    Related notices share most of their words. One is left out if another, which the text holds to a larger share,
+    accounts for all of its shingles found there.
     A notice needs at least five words. Texts without notices, and null or empty ones, get an empty array. The
     column is replaced if it exists. The notices are literals of the plan, so their number should stay in the hundreds.
     """
@@ -99,16 +121,23 @@ def scan_licenses(documents: DataFrame, text: str, notices: tuple[tuple[str, str
     held = F.array_compact(F.array(*[
         F.when(
             F.arrays_overlap("__found", F.lit(keys)) & (F.size(F.array_intersect(shingles, F.lit(own))) >= least * len(own)),
-            F.struct(F.lit(name).alias("license"), (F.size(F.array_intersect(shingles, F.lit(own))) / len(own)).alias("containment")),
+            F.struct(
+                F.lit(name).alias("license"), (F.size(F.array_intersect(shingles, F.lit(own))) / len(own)).alias("containment"),
+                F.array_intersect(shingles, F.lit(own)).alias("held"),
+            ),
         )
         for name, _, keys, own in known
     ]))
-    none = F.array().cast("array<struct<license:string,containment:double>>")
+    none = F.array().cast("array<struct<license:string,containment:double,held:array<bigint>>>")
+    best = F.filter("__held", lambda one: ~F.exists("__held", lambda other: (
+        (other["containment"] > one["containment"]) & (F.size(F.array_except(one["held"], other["held"])) == 0)
+    )))
     return (
         with_shingles(documents.drop("licenses"), text).withColumn("__found", found)
         # The one-element explode keeps later filters from computing the scan again for their own use.
-        .withColumn("licenses", F.explode(F.array(F.when(F.size("__found") > 0, held).otherwise(none))))
-        .drop("__shingles", "__found")
+        .withColumn("__held", F.explode(F.array(F.when(F.size("__found") > 0, held).otherwise(none))))
+        .withColumn("licenses", F.transform(best, lambda one: F.struct(one["license"].alias("license"), one["containment"].alias("containment"))))
+        .drop("__shingles", "__found", "__held")
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_near_copies
-from tessera.llm.license_scan import scan_licenses
+from tessera.llm.license_scan import NOTICES, scan_licenses
 from tessera.llm.near_duplicates import alike, link_near_duplicates
 from tessera.llm.packing import balance, pack_documents
 from tessera.llm.quality_rules import judge_quality
@@ -173,6 +173,14 @@ def test_license_notices_are_found_in_long_texts(spark, prose):
     assert found.where(F.size("licenses") > 0).count() == 2
 
 
+def test_related_licenses_are_told_apart(spark, prose):
+    rows = [(i, f"{prose(40, i)}\n{notice}\n{prose(40, i + 99)}", name) for i, (name, notice) in enumerate(NOTICES)]
+    second, third = [notice for name, notice in NOTICES if name in ("GPL-2.0", "GPL-3.0")][-2:]
+    rows.append((-1, f"{second}\n{prose(40, 5)}\n{third}", "GPL-2.0 GPL-3.0"))
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id int, text string, license string"), "text").collect()
+    assert [" ".join(one["license"] for one in row["licenses"]) for row in found] == [row["license"] for row in found]
+
+
 @pytest.mark.parametrize("apply", [
     lambda d: pack_documents(d, "doc_id", "text", os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")),
     lambda d: link_near_duplicates(d, "doc_id", "text"),
