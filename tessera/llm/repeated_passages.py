@@ -1,6 +1,6 @@
-"""Removal of long passages that earlier documents already hold, over a compacted de Bruijn graph.
+"""Removal of long passages that earlier documents already hold, found by anchors.
 
-Runs of 25 words are the edges of the graph. Of the edges in every 50-word window only the one with the
+Runs of 25 words are called edges. Of the edges in every 50-word window only the one with the
 smallest hash is kept as the window's anchor, so equal windows have equal anchors wherever they stand.
 Neighbouring windows with one anchor form a path, described by one hash of all its words. An anchor with one
 path never branches: all documents on it share every window, and the path is settled as a whole. Paths of
