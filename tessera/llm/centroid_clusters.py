@@ -62,21 +62,20 @@ def nearest_centroids(vectors: np.ndarray, apexes: np.ndarray, centroids: np.nda
     plane = ((apexes[:, None, :-1] - targets[None, :, :-1]) ** 2).sum(axis=2)
     lower = plane + (apexes[:, -1:] - targets[:, -1]) ** 2
     upper = plane + (apexes[:, -1:] + targets[:, -1]) ** 2
-    scale = (apexes ** 2).sum(axis=1) + (targets ** 2).sum(axis=1).max() + 1
-    open_ = lower <= (upper.min(axis=1) + SLACK * scale)[:, None]
-    best = np.full(len(vectors), np.iinfo(np.int64).max)
-    cluster = np.zeros(len(vectors), dtype=np.int32)
+    slack = SLACK * ((apexes ** 2).sum(axis=1) + (targets ** 2).sum(axis=1).max() + 1)
+    # The likeliest centroid comes first: its exact distance rules out more than the bounds alone.
+    cluster = lower.argmin(axis=1).astype(np.int32)
+    best = ((vectors - centroids[cluster]) ** 2).sum(axis=1)
+    compared = len(vectors)
+    reach = np.minimum(upper.min(axis=1), best) + slack
     for number, centroid in enumerate(centroids):
-        rows = np.flatnonzero(open_[:, number])
-        # The exact distances found so far rule out more than the bounds alone.
-        rows = rows[lower[rows, number] <= best[rows] + SLACK * scale[rows]]
-        open_[:, number] = False
-        open_[rows, number] = True
+        rows = np.flatnonzero((lower[:, number] <= np.minimum(reach, best + slack)) & (cluster != number))
         distance = ((vectors[rows] - centroid) ** 2).sum(axis=1)
-        closer = distance < best[rows]
+        closer = (distance < best[rows]) | (distance == best[rows]) & (number < cluster[rows])
         best[rows[closer]] = distance[closer]
         cluster[rows[closer]] = number
-    return cluster, best, int(open_.sum())
+        compared += len(rows)
+    return cluster, best, compared
 
 
 def _matrix(column: pa.Array, kind: type) -> np.ndarray:
