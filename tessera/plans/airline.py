@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.models import metrics, train
 from tessera.models.store import load_meta
 from tessera.operators import airline
-from tessera.sources import ontime
+from tessera.sources import archives, ontime
 from tessera.sources.store import Workspace, report
 from tessera.sources.tables import scan
 
@@ -67,6 +67,24 @@ SELECT file_name, line_number,
 FROM p
 """
 
+def load_archives(ws: Workspace) -> DataFrame:
+    """Typed flight table of all delivered archives, replaced on every run; unusable archives are listed beside it."""
+    delivered = scan(ws.spark, ws.data_dir, "ontime_archives")
+    ending = F.concat(F.lit("_"), F.col("year"), F.lit("_"), F.col("month"), F.lit(".csv"))
+    text = ws.save(archives.unpack_archives(delivered, "archive_id", "content", ending), "ontime_archive_text")
+    records = archives.csv_records(text, ontime.ONTIME_COLUMNS)
+    flights = ws.save(records.select(
+        F.col("archive").alias("archive_id"), "line_number", *[ontime.typed_field(c, F.col(c)).alias(c) for c in ontime.ONTIME_COLUMNS],
+    ), "archived_flights")
+    skipped = ws.save(text.where(F.col("problem").isNotNull()).select(F.col("archive").alias("archive_id"), "problem"), "skipped_archives")
+    report("ontime_archive_load", rows_loaded=flights.count(), archives_skipped=skipped.count())
+    return flights
+
+
+def ontime_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_archives(Workspace(spark, data_dir))
+
+
 FLIGHTS_CLEANED_SQL = "WITH r AS (" + ONTIME_CSV_LOAD_SQL + """)
 SELECT file_name, line_number, TRY_CAST(make_date(Year, Month, DayofMonth) AS DATE) AS FL_DATE,
   IATA_CODE_Reporting_Airline AS CARRIER, Origin, Dest, DepDelay, ArrDelay, Distance,

@@ -1,38 +1,95 @@
-"""Reading CSV members out of zip archives that the test writes itself."""
+"""Flights out of zip archives: damaged ones that the test makes, and delivered ones read again in plain Python."""
 
+import csv
+import io
 import os
+import re
 import zipfile
 
-from tessera.sources import ontime
-from tessera.sources.archives import read_zipped_csv
-
-HEADER = ",".join(ontime.ONTIME_COLUMNS) + ","
-# Made-up flight rows for the test.
-ROW = '2024,{m},2,2,2024-0{m}-02,AA,12,JFK,"New York, NY",LAX,"Los Angeles, CA",0905,3,-4,0,0,2475,'
-
-
-def _zip(path, members):
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
-        for name, data in members.items():
-            z.writestr(name, data)
-
-
-def test_lines_of_matching_members_with_bad_archives_skipped(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "zips")
-    os.makedirs(os.path.join(root, "2024"))
-    _zip(os.path.join(root, "2024", "m01.zip"), {
-        "ontime_2024_01_c000.csv": "\r\n".join([HEADER, ROW.format(m=1), ROW.format(m=1)]) + "\r\n",
-        "readme.html": "<p>not data</p>"})
-    _zip(os.path.join(root, "m02.zip"), {"nested/ontime_2024_02_c000.csv": (HEADER + "\n" + ROW.format(m=2)).encode()
-                                         + b"\xff\xfe\n"})
-    with open(os.path.join(root, "broken.zip"), "wb") as f:
-        f.write(b"this is not a zip archive")
-    lines = read_zipped_csv(spark, root, member_glob="ontime_*.csv", batch_lines=2)
-    got = sorted((r.file_name, r.line_number, r.line) for r in lines.collect())
-    assert [(f, n) for f, n, _ in got] == [("ontime_2024_01_c000.csv", 1), ("ontime_2024_01_c000.csv", 2),
-                                          ("ontime_2024_01_c000.csv", 3), ("ontime_2024_02_c000.csv", 1),
-                                          ("ontime_2024_02_c000.csv", 2)]
-    # the undecodable bytes at the end of the last line are dropped, the rest of the line kept
-    assert got[0][2] == HEADER and got[1][2] == ROW.format(m=1) and got[4][2] == ROW.format(m=2)
-    flights = ontime.parse_ontime(ontime.select_months(lines, (2024, 1), (2024, 1))).collect()
-    assert len(flights) == 2 and all(r.OriginCityName == "New York, NY" and r.Distance == 2475.0 for r in flights)
+import duckdb
+import pytest
+from pyspark.sql import functions as F
+
+from tessera.plans import airline
+from tessera.sources import archives
+from tessera.sources.ontime import DOUBLE_COLUMNS, LONG_COLUMNS, ONTIME_COLUMNS
+from tessera.sources.store import Workspace
+
+
+def zipped(members, **options):
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w", zipfile.ZIP_DEFLATED, **options) as archive:
+        for name, text in members.items():
+            archive.writestr(name, text)
+    return data.getvalue()
+
+
+def unpacked(spark, contents):
+    rows = spark.createDataFrame(list(contents.items()), "id long, content binary").repartition(2)
+    return archives.unpack_archives(rows, "id", "content", F.lit("_1.csv"))
+
+
+def test_fields_follow_the_header_of_each_file(spark, monkeypatch):
+    # Made-up files: other column orders, CRLF, blank lines, doubled quotes, short and long lines, a byte that is not UTF-8.
+    first = 'a,"b",c,\r\n1,"x, ""y""",z,\r\n\r\n \r\n2,,\r\n3, padded ,"",more,fields\r\n'
+    second = b'c,extra,a\n"last\xff",,"no end'
+    blocks = unpacked(spark, {1: zipped({"readme.html": "<p>", "m_1.csv": first}), 2: zipped({"deep/m_1.csv": second}),
+                              3: zipped({"m_1.csv": "a,b\n"})})
+    rows = archives.csv_records(blocks, ["a", "b", "c"]).orderBy("archive", "line_number").collect()
+    assert [tuple(row) for row in rows] == [
+        (1, 2, "1", 'x, "y"', "z"), (1, 5, "2", None, None), (1, 6, "3", " padded ", None), (2, 2, "no end", None, "last"),
+    ]
+
+
+def test_damaged_archives_give_a_reason_and_no_lines(spark):
+    good = zipped({"m_1.csv": "a\n" + "".join(f"{i * i}\n" for i in range(100_000))})
+    name = good.index(b"m_1.csv")
+    bent = bytearray(good)
+    bent[len(good) // 2] ^= 0xFF
+    # The central directory's checksum is changed: all data unpack, but to the wrong sum.
+    wrong = bytearray(good)
+    wrong[good.rindex(b"PK\x01\x02") + 16] ^= 1
+    found = unpacked(spark, {1: good, 2: good[:len(good) // 2], 3: bytes(bent), 4: bytes(wrong), 5: b"", 6: None,
+                             7: zipped({"m_1.txt": "a\n1\n"}), 8: good[:name]}).collect()
+    problems = {row["archive"]: row["problem"] for row in found}
+    assert problems.pop(1) is None and problems.pop(7) == "no data file"
+    assert all(problem.startswith("damaged") for problem in problems.values()) and len(problems) == 6
+    assert all(row["block"] is None for row in found if row["archive"] != 1)
+
+
+def test_blocks_keep_the_line_numbers(spark):
+    text = "a\n" + "".join(f"{'x' * (i % 50)}{i}\r\n" for i in range(2, 120_000))
+    blocks = unpacked(spark, {1: zipped({"m_1.csv": text})})
+    rows = archives.csv_records(blocks, ["a"])
+    assert blocks.count() > 3 and rows.count() == 119_998
+    assert rows.where(~F.col("a").endswith(F.col("line_number").cast("string"))).count() == 0
+
+
+def expected_flights(path):
+    """Archive, line and columns of every flight, by the standard library."""
+    kinds = dict.fromkeys(LONG_COLUMNS, int) | dict.fromkeys(DOUBLE_COLUMNS, float)
+    for key, year, month, content in duckdb.sql(f"SELECT archive_id, year, month, content FROM '{path}'").fetchall():
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(content))
+            member = [name for name in archive.namelist() if name.endswith(f"_{year}_{month}.csv")]
+            lines = re.split("\r?\n", archive.read(member[0]).decode("utf-8", "ignore"))
+        except Exception:
+            continue
+        names = next(csv.reader([lines[0]]))
+        for number, line in enumerate(lines[1:], 2):
+            if line.strip():
+                fields = dict(zip(names, next(csv.reader([line]))))
+                values = [fields.get(name) or None for name in ONTIME_COLUMNS]
+                yield (key, number, *[kinds.get(name, str)(value) if value else None for name, value in zip(ONTIME_COLUMNS, values)])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_delivered_archives_equal_a_plain_read(spark, folder):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    frame = airline.ontime_archive_load(spark, data)
+    found = {tuple(str(v) if c == "FlightDate" and v else v for c, v in zip(frame.columns, row)) for row in frame.collect()}
+    wanted = list(expected_flights(f"{data}/ontime_archives.parquet"))
+    assert found == set(wanted) and frame.count() == len(wanted) > 0
+    skipped = Workspace(spark, data).table("skipped_archives")
+    delivered = spark.read.parquet(f"{data}/ontime_archives.parquet").count()
+    assert skipped.count() + len({row[0] for row in wanted}) == delivered
