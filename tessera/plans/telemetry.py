@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.models import metrics, train
+from tessera.functions.columns import utc_date
+from tessera.models import metrics, moments, train
 from tessera.operators import quality
 from tessera.sources import telemetry as tm
 from tessera.sources.store import Workspace, report
@@ -14,6 +15,8 @@ from tessera.streaming import telemetry as stream
 
 VELOCITY_FEATURES = ["altitude", "vertical_rate", "heading"]
 GROUND_FEATURES = ["altitude", "velocity"]
+#: States of one poll that go into the telemetry table.
+POLL_LIMIT = 500
 
 
 def decoded(ws: Workspace) -> DataFrame:
@@ -52,23 +55,32 @@ FROM e
 """
 
 
-def batch_ingest(ws: Workspace) -> DataFrame:
-    """Normalize polled states; write one JSONL snapshot per poll; append them to the telemetry table.
+def append_new_polls(ws: Workspace, table: str, limit_per_poll: int | None = None) -> DataFrame:
+    """Append the normalized states of polls that ``table`` lacks; returns those added, from a table of their own.
 
-    Snapshots are partitioned by query time, so each poll gets its own folder and an empty poll gets
-    none; NULL fields are left out of the JSON. Polls that the telemetry table already holds are not written
-    again, so a re-run neither duplicates them nor lands their snapshots anew.
+    Polls are told apart by ``poll_id``, so a run without news adds nothing and earlier polls stay.
     """
-    states = ws.save(tm.normalize_states(decoded(ws)), "telemetry_states")
-    ws.ensure_table("telemetry", tm.TELEMETRY_SCHEMA + ", query_time bigint", partition_by=["query_time"])
-    landed = ws.table("telemetry").select("query_time").distinct()
-    snapshot = ws.save(states.drop("poll_id", "state_index").join(landed, "query_time", "left_anti")
-                       .select(*[c for c in states.columns if c not in ("poll_id", "state_index")]), "telemetry_new_states")
-    snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("query_time") \
-        .json(landing_dir(ws))
-    snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(ws.qualified("telemetry"))
-    report("telemetry_batch_ingest", rows_appended=snapshot.count())
-    return states.drop("query_time")
+    ws.ensure_table(table, f"poll_id bigint, state_index bigint, {tm.TELEMETRY_SCHEMA}, query_time bigint, landing_date date",
+                    ["landing_date"])
+    polls = scan(ws.spark, ws.data_dir, "state_polls").join(ws.table(table).select("poll_id").distinct(), "poll_id", "left_anti")
+    states = tm.normalize_states(tm.decode_state_vectors(polls), limit_per_poll)
+    new = ws.save(states.withColumn("landing_date", utc_date("query_time_bq")), f"{table}_new")
+    new.write.insertInto(ws.qualified(table))
+    return new
+
+
+def write_snapshots(states: DataFrame, folder: str) -> None:
+    """One folder of JSON lines per poll, named by its query time; NULL fields are left out, empty polls give none."""
+    states.drop("landing_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("query_time", "poll_id").json(folder)
+
+
+def batch_ingest(ws: Workspace) -> DataFrame:
+    """The telemetry table after adding the newly polled states; each new poll also leaves a snapshot."""
+    new = append_new_polls(ws, "telemetry", POLL_LIMIT)
+    write_snapshots(new, ws.path("snapshots", "telemetry"))
+    report("telemetry_batch_ingest", rows_appended=new.count())
+    return ws.table("telemetry").drop("query_time", "landing_date")
 
 
 TELEMETRY_BATCH_INGEST_SQL = "WITH d AS (" + STATE_VECTORS_DECODE_SQL + """)
@@ -84,10 +96,6 @@ FROM d WHERE state_index < 500
 """
 
 
-def landing_dir(ws: Workspace) -> str:
-    return ws.path("landing", "telemetry")
-
-
 def telemetry_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_ingest(Workspace(spark, data_dir))
 
@@ -185,7 +193,7 @@ WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND latitude BETWEEN 35 AND
 def telemetry_bbox_filter(spark: SparkSession, data_dir: str, lamin: float = 35, lamax: float = 60,
                           lomin: float = -10, lomax: float = 30, icao24: list[str] | None = None,
                           time_range: tuple[int, int] | None = None) -> DataFrame:
-    states = tm.normalize_states(decoded(Workspace(spark, data_dir)))
+    states = tm.normalize_states(decoded(Workspace(spark, data_dir)), POLL_LIMIT)
     box = tm.bounding_box_filter(states, lamin, lamax, lomin, lomax, icao24, time_range)
     return box.select("poll_id", "state_index", "icao24", "time", "latitude", "longitude")
 
@@ -266,17 +274,74 @@ def latest_realtime_states(spark: SparkSession, data_dir: str, n: int = 100) ->
             .select("message_id", "icao24", "callsign", "sensor_timestamp", "velocity", "geo_altitude"))
 
 
+def land_polls(ws: Workspace, folder: str) -> None:
+    """Write a file of states for every poll that has not landed yet."""
+    ws.ensure_table("landed_polls", "poll_id bigint")
+    polls = scan(ws.spark, ws.data_dir, "state_polls").join(ws.table("landed_polls"), "poll_id", "left_anti")
+    new = ws.save(polls.select("poll_id"), "landing_polls")
+    write_snapshots(tm.normalize_states(tm.decode_state_vectors(polls)), folder)
+    new.write.insertInto(ws.qualified("landed_polls"))
+
+
 def landing_zone_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain the velocity model as each batch of landed snapshots arrives; store each batch's predictions."""
+    """Take in each newly landed file of states, update the velocity model with it and store its predictions."""
     ws = Workspace(spark, data_dir)
-    batch_ingest(ws)
+    folder = ws.path("landing", "telemetry")
+    land_polls(ws, folder)
+    return stream.landing_zone_update(spark, folder, ws.stream_path("landing_zone"), velocity_rows, VELOCITY_FEATURES, "velocity")
 
-    def retrain(table: DataFrame):
-        rows = velocity_rows(table)
-        model = train.prepare.fit(rows.withColumn("__label", F.col("velocity")), VELOCITY_FEATURES,
-                                  train.LinearRegression(labelCol="__label", featuresCol="features"))
-        return model, {"training_rows": rows.count()}
 
-    schema = tm.TELEMETRY_SCHEMA
-    return stream.landing_zone_retrain(spark, landing_dir(ws) + "/query_time=*", schema,
-                                       ws.stream_path("landing_zone"), retrain)
+def velocity_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The velocity model after each landing date, and how well the model before it predicted that date.
+
+    Only dates with new states are summarized again. A late poll also changes what later dates report, so their
+    predictions follow; a run without news reads no states.
+    """
+    ws = Workspace(spark, data_dir)
+    append_new_polls(ws, "landed_states")
+    names = [f"{name}_coefficient" for name in VELOCITY_FEATURES]
+    ws.ensure_table("velocity_updates", "states bigint, day_rows bigint, means array<double>, covariances array<double>, total_rows bigint, "
+                    f"mean_absolute_error double, intercept double, {', '.join(f'{n} double' for n in names)}, landing_date date", ["landing_date"])
+    landed = ws.table("landed_states").groupBy("landing_date").agg(F.count("*").alias("states"))
+    known = {row["landing_date"]: row for row in ws.table("velocity_updates").collect()}
+    counts = {row["landing_date"]: row["states"] for row in landed.collect()}
+    stale = sorted(day for day, states in counts.items() if day not in known or known[day]["states"] != states)
+    result = ws.table("velocity_updates").where("day_rows > 0").select(
+        "landing_date", "day_rows", "total_rows", "mean_absolute_error", "intercept", *names)
+    if not stale:
+        return result
+
+    rows = velocity_rows(ws.table("landed_states"))
+    summaries = {day: {"rows": row["day_rows"], "means": row["means"], "covariances": row["covariances"]} for day, row in known.items()}
+    summaries |= {day: {"rows": 0, "means": [], "covariances": []} for day in stale}
+    columns = [*VELOCITY_FEATURES, "velocity"]
+    summaries |= {row["landing_date"]: row for row in rows.where(F.col("landing_date").isin(stale)).groupBy("landing_date")
+                  .agg(*moments.moments(columns)).collect()}
+    # One summary per date: the fits of all dates are solved from them here.
+    total, fits = None, []
+    for day in sorted(summaries):
+        before = moments.solve(total, len(VELOCITY_FEATURES))
+        total = moments.merged([summaries[day]], total)
+        fits.append((day, before, moments.solve(total, len(VELOCITY_FEATURES)), total.rows if total else 0))
+    changed = [fit for fit in fits if fit[0] >= stale[0]]
+    weights = ws.spark.createDataFrame(
+        [(day, before.intercept, *before.coefficients) for day, before, _, _ in changed],
+        f"landing_date date, intercept double, {', '.join(f'w{i} double' for i in range(len(VELOCITY_FEATURES)))}")
+    prediction = sum((F.col(name) * F.col(f"w{i}") for i, name in enumerate(VELOCITY_FEATURES)), F.col("intercept"))
+    predicted = rows.where(F.col("landing_date") >= F.lit(stale[0])).join(weights, "landing_date").select(
+        "poll_id", "state_index", "velocity", prediction.alias("predicted_velocity"), "landing_date")
+    ws.ensure_table("velocity_day_predictions", "poll_id bigint, state_index bigint, velocity double, predicted_velocity double, "
+                    "landing_date date", ["landing_date"])
+    ws.replace_partitions(predicted, "velocity_day_predictions")
+    errors = dict(ws.table("velocity_day_predictions").where(F.col("landing_date") >= F.lit(stale[0])).groupBy("landing_date")
+                  .agg(F.avg(F.abs(F.col("velocity") - F.col("predicted_velocity")))).collect())
+    newest = changed[-1][2]
+    ws.save(ws.spark.createDataFrame([(newest.intercept, newest.coefficients, VELOCITY_FEATURES)],
+                                     "intercept double, coefficients array<double>, features array<string>"), "velocity_model_newest")
+    # Written last: a run that breaks off before leaves the dates stale, and the next one does them again.
+    table = ws.table("velocity_updates")
+    ws.replace_partitions(ws.spark.createDataFrame([
+        (counts.get(day, 0), summaries[day]["rows"], [float(v) for v in summaries[day]["means"]], [float(v) for v in summaries[day]["covariances"]],
+         rows_so_far, errors.get(day), after.intercept, *after.coefficients, day) for day, _, after, rows_so_far in changed
+    ], table.schema), "velocity_updates")
+    return ws.table("velocity_updates").where("day_rows > 0").select(*result.columns)

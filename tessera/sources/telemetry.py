@@ -54,9 +54,9 @@ def decode_state_vectors(polls: DataFrame) -> DataFrame:
                              for i in range(SLOTS)])
 
 
-def normalize_states(states: DataFrame, limit_per_poll: int = 500) -> DataFrame:
-    """States of each poll (first ``limit_per_poll``) in the declared telemetry schema, leniently typed."""
-    s = states.filter(F.col("state_index") < limit_per_poll)
+def normalize_states(states: DataFrame, limit_per_poll: int | None = None) -> DataFrame:
+    """States of each poll (all, or the first ``limit_per_poll``) in the declared telemetry schema, leniently typed."""
+    s = states if limit_per_poll is None else states.filter(F.col("state_index") < limit_per_poll)
     return s.select(
         "poll_id", "state_index",
         F.trim(F.col("s0")).alias("icao24"), F.trim(F.col("s1")).alias("callsign"), F.col("s2").alias("origin"),

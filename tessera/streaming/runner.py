@@ -40,10 +40,11 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All committed batches of a batch-keyed table (an empty frame before the first batch)."""
+def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """All committed batches of a batch-keyed table, or those before a batch (an empty frame when there are none)."""
     try:
-        return spark.read.parquet(path).drop("batch_id")
+        batches = spark.read.parquet(path)
+        return (batches if before is None else batches.where(F.col("batch_id") < before)).drop("batch_id")
     except AnalysisException as error:
         # Nothing was written yet, or only batches without rows.
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):

@@ -1,12 +1,16 @@
-"""Streaming telemetry: message ingest with quarantine, online velocity scoring, landing-zone retrain."""
+"""Streaming telemetry: message ingest with quarantine, online velocity scoring, landing-zone model updates."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.sources.telemetry import REALTIME_FIELDS, parse_messages
+from tessera.models import moments
+from tessera.sources.telemetry import REALTIME_FIELDS, TELEMETRY_SCHEMA, parse_messages
 from tessera.streaming.runner import STREAM_VERSION, drain, read_batches, table_stream, write_batch
 
 REALTIME_COLUMNS = ["message_id", "publish_time"] + [n for n, _ in REALTIME_FIELDS]
@@ -54,28 +58,42 @@ def score_messages(spark: SparkSession, data_dir: str, root: str, model: Pipelin
     return spark.read.parquet(f"{base}/scored")
 
 
-def landing_zone_retrain(spark: SparkSession, landing_glob: str, schema: str, root: str, train_fn,
-                         files_per_batch: int = 25, timeout_s: float | None = None) -> DataFrame:
-    """Each micro-batch of newly landed JSON files is appended to the growing table, the model is
-    retrained on everything landed so far, and the new rows' predictions are stored under the batch id.
+def landing_zone_update(spark: SparkSession, folder: str, root: str, usable: Callable[[DataFrame], DataFrame], features: list[str],
+                        label: str, files_per_batch: int = 25, timeout_s: float | None = None) -> DataFrame:
+    """Keep a linear model of ``label`` up to date with newly landed JSON files of states.
 
-    ``train_fn(table) -> (model, meta)`` fits the model; predictions carry the training row count.
+    Each micro-batch is added to the growing table and summarized once; the model is solved from the summaries of all
+    batches so far, so earlier files are never read again. The predictions of the batch's ``usable`` rows are stored
+    with the number of rows behind the model. A poll whose file was written again counts only once.
     """
     base = f"{root}/{STREAM_VERSION}"
-    table_path, pred_path = f"{base}/telemetry", f"{base}/predictions"
+    paths = {name: f"{base}/{name}" for name in ("polls", "telemetry", "summaries", "predictions")}
+    columns = [*features, label]
+
+    def earlier(name: str, schema: str, batch_id: int) -> DataFrame:
+        return read_batches(spark, paths[name], schema, before=batch_id)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, table_path)
-        grown = spark.read.parquet(table_path)
-        model, meta = train_fn(grown)
-        preds = model.transform(batch).select(
-            "icao24", "time", "velocity", F.col("prediction").alias("predicted_velocity"),
-            F.lit(meta.get("training_rows")).cast("bigint").alias("training_rows"))
-        write_batch(preds, batch_id, pred_path)
-
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).json(landing_glob)
+        fresh = batch.join(earlier("polls", "poll_id bigint", batch_id), "poll_id", "left_anti")
+        write_batch(fresh, batch_id, paths["telemetry"])
+        try:
+            landed = spark.read.parquet(f"{paths['telemetry']}/batch_id={batch_id}")
+        except AnalysisException:
+            return  # nothing new in these files
+        write_batch(landed.select("poll_id").distinct(), batch_id, paths["polls"])
+        rows = usable(landed)
+        write_batch(rows.agg(*moments.moments(columns)), batch_id, paths["summaries"])
+        summary = "rows bigint, means array<double>, covariances array<double>"
+        total = moments.merged(earlier("summaries", summary, batch_id + 1).collect())
+        fit = moments.solve(total, len(features))
+        write_batch(rows.select(
+            "poll_id", "icao24", "time", label, fit.predict(features).alias(f"predicted_{label}"),
+            F.lit(total.rows if total else 0).cast("bigint").alias("training_rows")), batch_id, paths["predictions"])
+
+    stream = (spark.readStream.schema(f"{TELEMETRY_SCHEMA}, state_index bigint, query_time bigint, poll_id bigint")
+              .option("maxFilesPerTrigger", files_per_batch).json(folder))
     query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).queryName("landing_zone").start())
     drain(query, timeout_s)
-    return read_batches(spark, pred_path, "icao24 string, time bigint, velocity double, predicted_velocity double, "
-                                          "training_rows bigint")
+    return read_batches(spark, paths["predictions"], f"poll_id bigint, icao24 string, time bigint, {label} double, "
+                                                     f"predicted_{label} double, training_rows bigint")

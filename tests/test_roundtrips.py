@@ -30,11 +30,12 @@ def test_published_messages_parse_back_to_the_same_states(spark, sf0001):
 def test_jsonl_snapshots_read_back_as_the_stored_states(spark, sf0001):
     ws = Workspace(spark, sf0001)
     states = telemetry.batch_ingest(ws)
-    snap = spark.read.schema(tm.TELEMETRY_SCHEMA + ", query_time bigint").json(telemetry.landing_dir(ws))
+    folder = ws.path("snapshots", "telemetry")
+    snap = spark.read.schema(tm.TELEMETRY_SCHEMA + ", query_time bigint").json(folder)
     cols = [c for c in states.columns if c not in ("poll_id", "state_index")]
     assert _bag(snap.select(*cols)) == _bag(states.select(*cols))
     polls = {r[0] for r in states.select("query_time_bq").distinct().collect()}
-    folders = [d for d in os.listdir(telemetry.landing_dir(ws).replace("file:", "")) if d.startswith("query_time=")]
+    folders = [d for d in os.listdir(folder.replace("file:", "")) if d.startswith("query_time=")]
     assert len(folders) == len(polls)
 
 
