@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import utc_date
 from tessera.models import metrics, moments, train
-from tessera.operators import quality
+from tessera.operators import flights, quality
 from tessera.sources import telemetry as tm
 from tessera.sources.store import Workspace, report
 from tessera.sources.tables import scan
@@ -231,9 +231,7 @@ def telemetry_ground_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def realtime_table(ws: Workspace) -> DataFrame:
-    ws.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ws.database}`")
-    good, _ = stream.ingest_messages(ws.spark, ws.data_dir, ws.stream_path("telemetry_ingest"))
-    return good
+    return stream.ingest_messages(ws)[0]
 
 
 def telemetry_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,6 +266,31 @@ def flight_path(spark: SparkSession, data_dir: str, callsign: str | None = None)
     ).orderBy("sensor_timestamp")
 
 
+def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight legs of every aircraft in the realtime table; redelivered messages count once."""
+    states = realtime_table(Workspace(spark, data_dir)).select(
+        "message_id", "icao24", "sensor_timestamp", "on_ground", "callsign", "longitude", "latitude", "geo_altitude")
+    return flights.flight_legs(states.dropna(subset=["icao24", "sensor_timestamp", "on_ground"]).dropDuplicates(["message_id"]))
+
+
+FLIGHT_LEGS_SQL = "WITH r AS (" + TELEMETRY_STREAM_INGEST_SQL + """),
+s AS (SELECT DISTINCT ON (message_id) *, epoch_us(sensor_timestamp) AS t FROM r
+  WHERE icao24 IS NOT NULL AND sensor_timestamp IS NOT NULL AND on_ground IS NOT NULL),
+b AS (SELECT *, CASE WHEN NOT on_ground AND coalesce(lag(on_ground) OVER w OR t - lag(t) OVER w > 10800000000, true) THEN 1 ELSE 0 END AS begins
+  FROM s WINDOW w AS (PARTITION BY icao24 ORDER BY t, message_id)),
+l AS (SELECT *, sum(begins) OVER (PARTITION BY icao24 ORDER BY t, message_id)::BIGINT AS leg FROM b),
+f AS (SELECT * FROM l WHERE NOT on_ground),
+p AS (SELECT icao24, leg, radians(longitude) AS x, radians(latitude) AS y,
+    lag(radians(longitude)) OVER w AS x0, lag(radians(latitude)) OVER w AS y0
+  FROM f WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90 WINDOW w AS (PARTITION BY icao24, leg ORDER BY t, message_id)),
+d AS (SELECT icao24, leg, sum(2 * 6371 * asin(sqrt(least(1, sin((y - y0) / 2) ** 2 + cos(y0) * cos(y) * sin((x - x0) / 2) ** 2)))) AS km
+  FROM p WHERE x0 IS NOT NULL GROUP BY ALL)
+SELECT f.icao24, f.leg, arg_min(struct_pack(c := callsign), (t, message_id)).c AS callsign, min(sensor_timestamp) AS start_time,
+  max(sensor_timestamp) AS end_time, count(*) AS states, coalesce(any_value(km), 0.0) AS distance_km, max(geo_altitude) AS max_geo_altitude
+FROM f LEFT JOIN d USING (icao24, leg) GROUP BY f.icao24, f.leg
+"""
+
+
 def latest_realtime_states(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     realtime = realtime_table(Workspace(spark, data_dir))
     return (realtime.orderBy(F.desc_nulls_last("sensor_timestamp"), F.desc("message_id")).limit(n)

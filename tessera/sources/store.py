@@ -86,13 +86,14 @@ class Workspace:
 
     def replace_partitions(self, df: DataFrame, name: str) -> None:
         """Replace those partitions of table ``name`` that ``df`` has rows for; columns go by position."""
-        setting = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, "dynamic")
+        # The write option has no effect on insertInto, and a stream's batches have a session of their own.
+        conf, setting = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+        before = conf.get(setting)
+        conf.set(setting, "dynamic")
         try:
             df.write.insertInto(self.qualified(name), overwrite=True)
         finally:
-            self.spark.conf.set(setting, before)
+            conf.set(setting, before)
 
     def replace_view(self, name: str, select_sql: str) -> DataFrame:
         """``CREATE OR REPLACE VIEW`` stored in the catalog; the body may name this workspace's tables."""

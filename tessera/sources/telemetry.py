@@ -112,10 +112,10 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     is_object = F.ltrim(F.col("data")).startswith("{")
     # Inside brackets, anything before or after the one object makes the array malformed or longer.
     alone = F.size(F.from_json(F.concat(F.lit("["), "data", F.lit("]")), "array<string>", strict)) == 1
-    kinds = [(n, ("STRING", "BIGINT", "VOID") if n == "squawk" else ("STRING", "VOID"))
+    kinds = [(n, "^(STRING|VOID|BIGINT|DOUBLE|DECIMAL.*)$" if n == "squawk" else "^(STRING|VOID)$")
              for n, t in REALTIME_FIELDS if isinstance(t, T.StringType) or n == "sensor_timestamp"]
     variant = F.try_parse_json("data")
-    misfit = [F.coalesce(~F.schema_of_variant(F.try_variant_get(variant, f"$.{n}", "variant")).isin(*kind), F.lit(False))
+    misfit = [F.coalesce(~F.schema_of_variant(F.try_variant_get(variant, f"$.{n}", "variant")).rlike(kind), F.lit(False))
               for n, kind in kinds]
     not_a_number = [F.coalesce(F.isnan(f"_m.{n}"), F.lit(False)) for n, t in REALTIME_FIELDS if isinstance(t, T.DoubleType)]
     bad = (~F.coalesce(is_object & alone, F.lit(False)) | F.col("_m").isNull() | F.col("_m._corrupt").isNotNull()

@@ -10,36 +10,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.models import moments
+from tessera.sources.store import Workspace
 from tessera.sources.telemetry import REALTIME_FIELDS, TELEMETRY_SCHEMA, parse_messages
 from tessera.streaming.runner import STREAM_VERSION, drain, read_batches, table_stream, write_batch
 
 REALTIME_COLUMNS = ["message_id", "publish_time"] + [n for n, _ in REALTIME_FIELDS]
 REALTIME_SCHEMA = "message_id string, publish_time timestamp, " + ", ".join(
     f"{n} {t.simpleString()}" for n, t in REALTIME_FIELDS)
+REALTIME_TABLE, QUARANTINE_TABLE = "realtime_flight_data", "quarantined_messages"
 QUARANTINE_SCHEMA = "message_id string, publish_time timestamp, data string"
 
 
-def ingest_messages(spark: SparkSession, data_dir: str, root: str, files_per_batch: int | None = None,
-                    timeout_s: float | None = None) -> tuple[DataFrame, DataFrame]:
-    """Consume the message table as a stream into the realtime and quarantine tables.
+def ingest_messages(ws: Workspace, files_per_batch: int | None = None, timeout_s: float | None = None) -> tuple[DataFrame, DataFrame]:
+    """Consume the message table as a stream into the tables ``realtime_flight_data`` and ``quarantined_messages``.
 
-    Returns both tables as they stand after the run. Re-running resumes from the checkpoint, so the
-    tables never hold a message twice unless it was delivered twice.
+    Both are tables of the workspace's database, created when they are missing. Returns them as they stand after the
+    run. A batch that is played again replaces its first attempt, and a re-run resumes from the checkpoint, so
+    the tables never hold a message twice unless it was delivered twice.
     """
-    base = f"{root}/{STREAM_VERSION}"
-    good_path, bad_path = f"{base}/realtime_flight_data", f"{base}/quarantine"
+    ws.ensure_table(REALTIME_TABLE, f"{REALTIME_SCHEMA}, batch_id bigint", ["batch_id"])
+    ws.ensure_table(QUARANTINE_TABLE, f"{QUARANTINE_SCHEMA}, batch_id bigint", ["batch_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(batch).persist()
-        write_batch(parsed.filter(~F.col("_bad")).select(*REALTIME_COLUMNS), batch_id, good_path)
-        write_batch(parsed.filter(F.col("_bad")).select("message_id", "publish_time", "data"), batch_id, bad_path)
+        parsed = parse_messages(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        ws.replace_partitions(parsed.filter(~F.col("_bad")).select(*REALTIME_COLUMNS, "batch_id"), REALTIME_TABLE)
+        ws.replace_partitions(parsed.filter(F.col("_bad")).select("message_id", "publish_time", "data", "batch_id"), QUARANTINE_TABLE)
         parsed.unpersist()
 
-    query = (table_stream(spark, data_dir, "state_messages", files_per_batch).writeStream
-             .foreachBatch(sink).option("checkpointLocation", f"{base}/checkpoint")
+    query = (table_stream(ws.spark, ws.data_dir, "state_messages", files_per_batch).writeStream
+             .foreachBatch(sink).option("checkpointLocation", f"{ws.stream_path('telemetry_ingest')}/{STREAM_VERSION}/checkpoint")
              .trigger(availableNow=True).queryName("telemetry_ingest").start())
     drain(query, timeout_s)
-    return read_batches(spark, good_path, REALTIME_SCHEMA), read_batches(spark, bad_path, QUARANTINE_SCHEMA)
+    for name in (REALTIME_TABLE, QUARANTINE_TABLE):
+        ws.spark.catalog.refreshTable(ws.qualified(name))
+    return ws.table(REALTIME_TABLE).drop("batch_id"), ws.table(QUARANTINE_TABLE).drop("batch_id")
 
 
 def score_messages(spark: SparkSession, data_dir: str, root: str, model: PipelineModel,

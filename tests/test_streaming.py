@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from tessera.sources.store import Workspace
 from tessera.streaming.runner import read_batches, write_batch
 from tessera.streaming.telemetry import ingest_messages
 
@@ -24,17 +25,19 @@ def _messages(spark, start, count, bad_every=0):
 def test_ingest_resumes_with_only_new_files(spark, scratch_dir):
     data_dir = os.path.join(scratch_dir, "data")
     table = os.path.join(data_dir, "state_messages.parquet")
-    root = os.path.join(scratch_dir, "stream")
     _messages(spark, 0, 30, bad_every=7).repartition(3).write.parquet(table)
-    good, bad = ingest_messages(spark, data_dir, root, files_per_batch=1)
+    good, bad = ingest_messages(Workspace(spark, data_dir, scratch_dir), files_per_batch=1)
     assert good.count() == 25 and bad.count() == 5
-    again, _ = ingest_messages(spark, data_dir, root, files_per_batch=1)
+    again, _ = ingest_messages(Workspace(spark, data_dir, scratch_dir), files_per_batch=1)
     assert again.count() == 25
     _messages(spark, 30, 10).coalesce(1).write.mode("append").parquet(table)
-    good, bad = ingest_messages(spark, data_dir, root)
+    good, bad = ingest_messages(Workspace(spark, data_dir, scratch_dir))
     ids = [r.message_id for r in good.collect()]
     assert len(ids) == len(set(ids)) == 35 and bad.count() == 5
     assert sorted(r.message_id for r in bad.collect()) == ["0", "14", "21", "28", "7"]
+    database = Workspace(spark, data_dir, scratch_dir).database
+    assert spark.sql(f"SELECT * FROM {database}.realtime_flight_data").count() == 35
+    assert spark.sql(f"SELECT * FROM {database}.quarantined_messages").count() == 5
 
 
 def test_single_file_table_streams(spark, scratch_dir):
@@ -42,7 +45,7 @@ def test_single_file_table_streams(spark, scratch_dir):
     os.makedirs(data_dir)
     pdf = _messages(spark, 0, 6).toPandas()
     pdf.to_parquet(os.path.join(data_dir, "state_messages.parquet"), coerce_timestamps="us")
-    good, bad = ingest_messages(spark, data_dir, os.path.join(scratch_dir, "s2"))
+    good, bad = ingest_messages(Workspace(spark, data_dir, scratch_dir))
     assert good.count() == 6 and bad.count() == 0
 
 

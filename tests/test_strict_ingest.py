@@ -16,7 +16,8 @@ from tessera.streaming.runner import drain
 
 
 def test_messages_with_misfitting_json_are_bad(spark):
-    good = ['{"icao24": "a1", "velocity": 12.5, "squawk": "1200"}', ' {"icao24": null, "squawk": 1200} ', '{}']
+    good = ['{"icao24": "a1", "velocity": 12.5, "squawk": "1200"}', ' {"icao24": null, "squawk": 1200} ', '{}',
+            '{"squawk": 12.5}', '{"squawk": 1200.0}', '{"squawk": 12e30}']
     bad = [
         '{"icao24": "a1"} tail', '{"icao24": "a1"} {"icao24": "a2"}', '{"icao24": "a1"}, {}', "{'icao24': 'a1'}",
         '{"velocity": "NaN"}', '{"velocity": NaN}', '{"squawk": true}', '{"icao24": 5}', '{"icao24": {"a": 1}}',
