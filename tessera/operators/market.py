@@ -105,13 +105,38 @@ def price_changes(ticks: DataFrame, minutes=(1, 5, 60)) -> DataFrame:
     return out
 
 
-def fill_failed_polls(ticks: DataFrame) -> DataFrame:
+TICK_VALUES = ["price_usd", "change_percent_24h", "volume_usd_24h"]
+
+
+def tick_days(ticks: DataFrame) -> DataFrame:
+    """Per asset and UTC date: the newest priced tick, and whether a failed poll comes before any priced one."""
+    priced = F.col("price_usd").isNotNull()
+    return ticks.groupBy("asset", utc_date("ingestion_time").alias("ingestion_date")).agg(
+        F.max(F.when(priced, F.struct("ingestion_time", *TICK_VALUES))).alias("last_priced"),
+        F.coalesce(F.min(F.when(~priced, F.col("ingestion_time"))) <= F.min(F.when(priced, F.col("ingestion_time"))),
+                   ~F.bool_or(priced)).alias("begins_failed"))
+
+
+def dates_filled_from(days: DataFrame, changed: list[dt.date]) -> DataFrame:
+    """Dates whose first failed polls take their values from a tick of a ``changed`` date."""
+    before = Window.partitionBy("asset").orderBy("ingestion_date").rowsBetween(Window.unboundedPreceding, -1)
+    source = F.last(F.when(F.col("last_priced").isNotNull(), F.col("ingestion_date")), ignorenulls=True).over(before)
+    return days.withColumn("source", source).where(F.col("begins_failed") & F.col("source").isin(changed)).select("ingestion_date").distinct()
+
+
+def fill_failed_polls(ticks: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Failed polls (NULL price) take price, change and volume from the asset's latest priced tick
-    strictly earlier in time, whatever the arrival order; ``filled`` marks them."""
+    strictly earlier in time, whatever the arrival order; ``filled`` marks them.
+
+    When ``ticks`` holds only some dates, ``days`` (from ``tick_days``) has the last priced ticks of the others."""
     t = ticks.withColumn("_t", micros("ingestion_time"))
     priced = t.filter(F.col("price_usd").isNotNull()).select(
         "asset", "_t", F.col("price_usd").alias("p"), F.col("change_percent_24h").alias("c"),
         F.col("volume_usd_24h").alias("v"))
+    if days is not None:
+        last = days.where(F.col("last_priced").isNotNull()).select("asset", "last_priced.*")
+        priced = priced.unionByName(last.select("asset", micros("ingestion_time").alias("_t"),
+                                                *[F.col(c).alias(short) for c, short in zip(TICK_VALUES, "pcv")]))
     failed = t.filter(F.col("price_usd").isNull()).select("asset", "_t", "ingestion_time")
     found = latest_before(priced, failed, "asset", "_t", ["p", "c", "v"], strict=True)
     filled = found.select("ingestion_time", "asset", F.col("_asof.p").alias("price_usd"),

@@ -11,7 +11,7 @@ from tessera.functions.columns import utc_date
 from tessera.models import metrics, train
 from tessera.models.explain import linear_attributions
 from tessera.operators import market, quality
-from tessera.sources.store import Workspace
+from tessera.sources.store import Workspace, report
 from tessera.sources.tables import scan
 from tessera.streaming.runner import STREAM_VERSION, drain, table_stream
 
@@ -128,8 +128,9 @@ FROM t a
 def price_tick_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land ticks through a checkpointed stream, then fill failed polls from the last good tick.
 
-    The stream appends raw ticks partitioned by ingestion date (an exactly-once file sink, so a restart
-    adds nothing twice); the fill runs over the whole landed table, so late arrivals are handled.
+    The stream appends raw ticks partitioned by ingestion date (an exactly-once file sink, so a restart adds nothing
+    twice). Only dates with new ticks are filled again, and those whose first failed polls draw on them; a late
+    tick thus rewrites the stretch that it changes, and a run without news rewrites nothing.
     """
     ws = Workspace(spark, data_dir)
     base = f"{ws.stream_path('price_ticks')}/{STREAM_VERSION}"
@@ -139,9 +140,24 @@ def price_tick_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True)
              .queryName("price_tick_landing").start())
     drain(query)
-    landed = spark.read.parquet(landed_path).drop("ingestion_date")
-    return ws.save(market.fill_failed_polls(landed), "price_ticks_landed", partition_by=["ingestion_date"]).select(
-        "ingestion_time", "ingestion_date", "asset", "price_usd", "change_percent_24h", "volume_usd_24h", "filled")
+    values = "price_usd double, change_percent_24h double, volume_usd_24h double"
+    ws.ensure_table("price_ticks_landed", f"ingestion_time timestamp, asset string, {values}, filled boolean, ingestion_date date", ["ingestion_date"])
+    ws.ensure_table("price_tick_days", f"asset string, last_priced struct<ingestion_time timestamp, {values}>, begins_failed boolean, "
+                                       "ingestion_date date", ["ingestion_date"])
+    landed, filled, days = spark.read.parquet(landed_path), ws.table("price_ticks_landed"), ws.table("price_tick_days")
+
+    # Every landed tick has one row in the filled table, so a date with other counts has news.
+    counts = [dict(table.groupBy("ingestion_date").count().collect()) for table in (landed, filled)]
+    stale = [date for date, rows in counts[0].items() if counts[1].get(date) != rows]
+    if stale:
+        fresh = market.tick_days(landed.where(F.col("ingestion_date").isin(stale)))
+        ws.replace_partitions(fresh.select(*days.columns), "price_tick_days")
+        days = ws.table("price_tick_days")
+        dates = sorted({*stale, *(row[0] for row in market.dates_filled_from(days, stale).collect())})
+        report("price_tick_ingest", dates_filled=len(dates))
+        again = market.fill_failed_polls(landed.where(F.col("ingestion_date").isin(dates)).drop("ingestion_date"), days)
+        ws.replace_partitions(again.select(*filled.columns), "price_ticks_landed")
+    return ws.table("price_ticks_landed").select("ingestion_time", "ingestion_date", "asset", *market.TICK_VALUES, "filled")
 
 
 PRICE_TICK_INGEST_SQL = """
