@@ -61,8 +61,11 @@ def added(a: Moments, b: Moments) -> Moments:
                    a.covariances * (1 - share) + b.covariances * share + np.outer(apart, apart) * share * (1 - share))
 
 
-def solve(total: Moments | None, features: int) -> LinearFit:
-    """Ordinary least squares of the last column on the ``features`` before it, with an intercept."""
+def solve(total: Moments | None, features: int, unique: bool = True) -> LinearFit:
+    """Ordinary least squares of the last column on the ``features`` before it, with an intercept.
+
+    Without ``unique`` values that the rows leave open are chosen small instead of None, for use in predictions only.
+    """
     if total is None:
         return LinearFit(None, [None] * features)
     means, spread = total.means[:-1], np.sqrt(np.diag(total.covariances)[:-1])
@@ -74,6 +77,8 @@ def solve(total: Moments | None, features: int) -> LinearFit:
     free = sizes <= DEPENDENT * features
     solid = axes[:, ~free]
     weights = solid @ ((solid.T @ (total.covariances[:-1, -1] / scale)) / sizes[~free]) / scale
+    if not unique:
+        return LinearFit(float(total.means[-1] - weights @ means), weights.tolist())
     # Along a free axis the weights could change without any change in the predictions.
     loose = axes[:, free] / scale[:, None]
     open_ = (np.abs(axes[:, free]) > 1e-6).any(axis=1)

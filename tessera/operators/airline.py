@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -115,10 +115,22 @@ def kpi_cards(kpis: DataFrame, carriers: list[str] | None = None, months: list[s
         src = src.filter(F.col("carrier").isin(carriers))
     if months:
         src = src.filter(F.col("month").isin(months))
-    return src.groupBy("carrier", "month").agg(
-        F.count(F.lit(1)).alias("flights"), (F.avg("on_time") * 100).alias("on_time_pct"),
-        F.avg("arr_delay_min").alias("avg_arr_delay"), (F.avg("cancelled") * 100).alias("cancel_pct"),
-        F.avg("load_factor").alias("load_factor"))
+    return src.groupBy("carrier", "month").agg(*_cards())
+
+
+def kpi_cards_filtered(kpis: DataFrame) -> DataFrame:
+    """The cards for every setting of the two filters, each one value or all, from one pass over the flights.
+
+    ``all_carriers`` and ``all_months`` tell a filter set to all from a value that is NULL; both show NULL.
+    """
+    return kpis.cube("carrier", "month").agg(
+        *_cards(), *[(F.grouping(name) == 1).alias(flag) for name, flag in (("carrier", "all_carriers"), ("month", "all_months"))])
+
+
+def _cards() -> list[Column]:
+    return [F.count(F.lit(1)).alias("flights"), (F.avg("on_time") * 100).alias("on_time_pct"),
+            F.avg("arr_delay_min").alias("avg_arr_delay"), (F.avg("cancelled") * 100).alias("cancel_pct"),
+            F.avg("load_factor").alias("load_factor")]
 
 
 def clean_flights(typed: DataFrame) -> DataFrame:

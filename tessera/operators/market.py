@@ -73,6 +73,14 @@ def bar_features(curated: DataFrame, block: int = 8192) -> DataFrame:
                         "ma_5_volume", "volatility_5", "next_close", up.cast("bigint").alias("up_next_min"))
 
 
+def with_held_out_tail(rows: DataFrame, parts: int = 5) -> DataFrame:
+    """Add ``held_out``: per symbol, true for exactly the last ``floor(rows / parts)`` rows in time."""
+    numbered = row_sequence(rows, "symbol", [F.col("bar_time")], F.to_date(F.col("bar_time")))
+    counts = rows.groupBy("symbol").agg(F.count("*").alias("_n"))
+    return numbered.join(counts, "symbol").withColumn(
+        "held_out", F.col("_seq") >= F.col("_n") - F.floor(F.col("_n") / parts)).drop("_seq", "_n")
+
+
 def priced_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks with a price, exact repeats counted once."""
     return ticks.filter(F.col("price_usd").isNotNull()).distinct()

@@ -133,3 +133,15 @@ def completeness(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Non-NULL count per column and the total row count, in one aggregate."""
     return df.agg(F.count(F.lit(1)).alias("total_rows"),
                   *[F.count(F.col(c)).alias(f"{c.lower()}_not_null") for c in cols])
+
+
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: its place and type, the table's rows, filled rows and distinct values, from one aggregation."""
+    names = {"bigint": "long"}
+    columns = [F.struct(
+        F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), F.lit(place).cast("long").alias("position"),
+        F.lit(names.get(kind, kind)).alias("data_type"), F.col("rows").alias("row_count"), F.col(f"filled_{place}").alias("filled_count"),
+        F.col(f"distinct_{place}").alias("distinct_count")) for place, (name, kind) in enumerate(df.dtypes, 1)]
+    counts = [count for place, name in enumerate(df.columns, 1) for count in (
+        F.count(F.col(f"`{name}`")).alias(f"filled_{place}"), F.count_distinct(F.col(f"`{name}`")).alias(f"distinct_{place}"))]
+    return df.agg(F.count("*").alias("rows"), *counts).select(F.inline(F.array(*columns)))

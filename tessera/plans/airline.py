@@ -285,3 +285,13 @@ def kpi_cards(spark: SparkSession, data_dir: str, carriers: list[str] | None = N
 KPI_CARDS_SQL = _KPI_CTE + """SELECT carrier, month, count(*)::BIGINT AS flights, 100 * avg(on_time) AS on_time_pct,
   avg(arr_delay_min) AS avg_arr_delay, 100 * avg(cancelled) AS cancel_pct, avg(load_factor) AS load_factor
 FROM k GROUP BY carrier, month"""
+
+
+def kpi_cards_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI cards for every filter setting of the dashboard; NULL stands for all carriers or months."""
+    return airline.kpi_cards_filtered(kpis(Workspace(spark, data_dir))).drop("all_carriers", "all_months")
+
+
+KPI_CARDS_FILTERED_SQL = _KPI_CTE + """SELECT carrier, month, count(*)::BIGINT AS flights, 100 * avg(on_time) AS on_time_pct,
+  avg(arr_delay_min) AS avg_arr_delay, 100 * avg(cancelled) AS cancel_pct, avg(load_factor) AS load_factor
+FROM k GROUP BY CUBE (carrier, month)"""

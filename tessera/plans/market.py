@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import utc_date
-from tessera.models import metrics, train
+from tessera.models import metrics, moments, train
 from tessera.models.explain import linear_attributions
 from tessera.operators import market, quality
 from tessera.sources.store import Workspace, report
@@ -90,14 +90,38 @@ def bar_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic next-minute direction model; per symbol the last 20% of bar time is held out."""
     ws = Workspace(spark, data_dir)
     feats = ws.save(features_of_bars(ws), "bar_features").filter(F.col("up_next_min").isNotNull())
-    cut = feats.groupBy("symbol").agg(F.percentile_approx(F.unix_micros("bar_time"), 0.8, 10000).alias("_cut"))
-    rows = feats.join(cut, "symbol")
-    model, m, _, meta = train.train_classifier(rows, "up_next_min", DIRECTION_FEATURES,
-                                               F.unix_micros("bar_time") >= F.col("_cut"))
+    rows = market.with_held_out_tail(feats)
+    model, m, _, meta = train.train_classifier(rows, "up_next_min", DIRECTION_FEATURES, F.col("held_out"))
     train.store(ws, "bar_direction_classifier", model, meta)
     return metrics.classification_frame(spark, m)
 
 
+def next_close_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear forecasts of the next closing price, one model per symbol, beside a forecast of no change.
+
+    Models of all symbols come from one aggregation of their training rows. Missing features take the symbol's
+    training mean. The models with their errors and the held-out predictions are stored.
+    """
+    ws = Workspace(spark, data_dir)
+    names = DIRECTION_FEATURES
+    rows = market.with_held_out_tail(features_of_bars(ws).where("next_close IS NOT NULL").select("symbol", "bar_time", "close", "next_close", *names))
+    rows = ws.save(rows, "next_close_rows")
+    means = rows.where("NOT held_out").groupBy("symbol").agg(*[F.avg(name).alias(f"mean_{name}") for name in names])
+    filled = rows.join(means, "symbol").withColumns({name: F.coalesce(name, f"mean_{name}", F.lit(0.0)) for name in names})
+    sums = filled.where("NOT held_out").groupBy("symbol").agg(*moments.moments([*names, "next_close"]))
+    fits = [(row["symbol"], *moments.solve(moments.merged([row]), len(names), unique=False)) for row in sums.collect()]  # one row a symbol
+    models = spark.createDataFrame(fits, "symbol string, intercept double, weights array<double>")
+    prediction = sum((F.col(name) * F.get("weights", F.lit(i)) for i, name in enumerate(names)), F.col("intercept"))
+    predicted = ws.save(filled.where("held_out").join(models, "symbol").select(
+        "symbol", "bar_time", "close", "next_close", prediction.alias("predicted_close")), "next_close_predictions")
+    error, spread = F.col("next_close") - F.col("predicted_close"), F.var_pop("next_close")
+    scores = predicted.groupBy("symbol").agg(
+        F.count("*").alias("held_out_rows"), F.avg(F.abs(error)).alias("mean_absolute_error"), F.avg(error * error).alias("mean_squared_error"),
+        F.when(spread > 0, 1 - F.avg(error * error) / spread).alias("r2_score"),
+        F.avg(F.abs(F.col("next_close") - F.col("close"))).alias("naive_mean_absolute_error"))
+    return ws.save(models.join(scores, "symbol"), "next_close_models").select(scores.columns)
+
+
 def tick_ohlc_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.ohlc_candles(_ticks(Workspace(spark, data_dir)))
 

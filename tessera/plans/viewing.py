@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import row_checksum
 from tessera.operators import churn, panel, quality
+from tessera.sources.exports import read_export
 from tessera.sources.store import Workspace, report
 from tessera.sources.tables import scan
 
@@ -16,6 +18,26 @@ AS_OF = dt.date(2026, 1, 1)
 DEDUP_PREFERENCE = ["progress_percentage", "watch_duration_minutes", "user_rating"]
 
 
+#: The service's exports, column by column.
+EXPORT_SCHEMAS = {
+    "subscribers": "user_id string, age double, gender string, country string, subscription_plan string, monthly_spend double, "
+                   "household_size double, primary_device string, is_active boolean",
+    "watch_history": "user_id string, movie_id string, watch_date date, device_type string, progress_percentage double, "
+                     "watch_duration_minutes double, user_rating double",
+    "movies": "movie_id string, title string, content_type string, genre string, release_year bigint, duration_minutes double",
+}
+
+
+def load_exports(ws: Workspace, folder: str) -> DataFrame:
+    """Load ``<folder>/<table>.csv`` of every export into a typed table of its own, and profile the loaded columns."""
+    profiles = []
+    for name, schema in EXPORT_SCHEMAS.items():
+        loaded = ws.save(read_export(ws.spark, f"{folder}/{name}.csv", schema), f"loaded_{name}")
+        report("load_exports", **{name: loaded.count()})
+        profiles.append(quality.column_profile(loaded, name))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def dedup_history(ws: Workspace, store: bool = True) -> DataFrame:
     """Deduplicated watch history, stored as ``watch_history_dedup`` with before/after counts.
 
