@@ -18,13 +18,15 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW = 5
 
-#: Frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the of and to in is that it for was on with as be by this are from",
-    "de la le les des et en un une du que pour qui dans est pas sur par",
-    "der die und das den von zu mit ist nicht ein eine auf im dem für sich",
-    "el los las y se por con una no su es del al lo como más o",
-)
+#: Frequent function words by language.
+STOP_WORDS = {
+    "en": "the of and to in is that it for was on with as be by this are from",
+    "fr": "de la le les des et en un une du que pour qui dans est pas sur par",
+    "de": "der die und das den von zu mit ist nicht ein eine auf im dem für sich",
+    "es": "el los las y se por con una no su es del al lo como más o",
+}
+#: Everything but letters of other scripts than Latin.
+NOT_FOREIGN = r"[^\p{L}]|[\x{0}-\x{24F}]"
 
 #: measure -> (least, most) a text may have; None leaves a side open. Ratios are per word or per line.
 THRESHOLDS: dict[str, tuple[float | None, float | None]] = {
@@ -78,14 +80,14 @@ def with_text_measures(documents: DataFrame, text: str = "text") -> DataFrame:
     covered = F.array_distinct(F.flatten(F.transform(
         repeated, lambda one: F.sequence(one["i"], one["i"] + (WINDOW - 1))
     )))
-    stop_words = [form for line in STOP_WORDS for word in line.split() for form in (word, word.capitalize())]
+    stop_words = " ".join(STOP_WORDS.values()).split()
     counts = staged.withColumn("__counts", F.struct(
         n_words.alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.size(F.regexp_extract_all(value, F.lit(SYMBOL), F.lit(0))).cast("long").alias("n_symbols"),
         (n_lines - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         F.when(F.size(ordered) > 0, F.size(covered)).otherwise(0).cast("long").alias("n_repeat_words"),
-        F.size(F.filter(words, lambda word: word.isin(stop_words))).alias("stop_words"),
+        F.size(F.filter(words, lambda word: F.lower(word).isin(stop_words))).alias("stop_words"),
         n_lines.alias("lines"),
     ))
     got = F.col("__counts")
@@ -110,7 +112,14 @@ def passes_base(measures: Column) -> Column:
     )
 
 
-def passes_thresholds(measures: Column, thresholds: dict[str, tuple[float | None, float | None]]) -> Column:
+def has_stop_words(text: Column, measures: Column, language: Column | None = None) -> Column:
+    """Whether function words can be expected: not in short texts, nor in languages and scripts without a list here."""
+    foreign = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), NOT_FOREIGN, ""))
+    expected = (measures["n_words"] >= STOP_WORD_LEAST_WORDS) & (2 * foreign < measures["word_chars"])
+    return expected if language is None else expected & F.coalesce(F.lower(F.left(language, F.lit(2))).isin(*STOP_WORDS), F.lit(True))
+
+
+def passes_thresholds(measures: Column, thresholds: dict[str, tuple[float | None, float | None]], stop_words_expected: Column) -> Column:
     """The threshold table as one condition over the measures."""
     checks = []
     for name, (least, most) in thresholds.items():
@@ -120,28 +129,30 @@ def passes_thresholds(measures: Column, thresholds: dict[str, tuple[float | None
         if most is not None:
             check = check & (measures[name] <= most)
         if name == "stop_word_ratio":
-            check = check | (measures["n_words"] < STOP_WORD_LEAST_WORDS)
+            check = check | ~stop_words_expected
         checks.append(check)
     return reduce(and_, checks, F.lit(True))
 
 
 def judge_quality(documents: DataFrame, text: str = "text",
-                  thresholds: dict[str, tuple[float | None, float | None]] | None = None) -> DataFrame:
+                  thresholds: dict[str, tuple[float | None, float | None]] | None = None, language: str | None = None) -> DataFrame:
     """Add ``measures``, ``base_failed`` and ``kept`` to every document; no row is dropped.
 
     Repeated rows are judged alike, an empty or null text fails the base rule, and an empty table gives
-    an empty table. Existing columns named like the added ones are replaced.
+    an empty table. Existing columns named like the added ones are replaced. ``language`` names a column with language codes
+    like ``en``; without it, or where it is null, a text in Latin script is taken for one of the languages with stop words.
     """
     measures = F.col("measures")
     failed = ~passes_base(measures)
-    kept = ~failed & passes_thresholds(measures, THRESHOLDS if thresholds is None else thresholds)
+    kept = ~failed & passes_thresholds(
+        measures, THRESHOLDS if thresholds is None else thresholds, has_stop_words(F.col(text), measures, language and F.col(language)))
     return with_text_measures(documents, text).withColumns({"base_failed": failed, "kept": kept})
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document, to decide what enters a training corpus."""
-    documents = scan(spark, data_dir, "documents").select("doc_id", "text")
-    return judge_quality(documents).select(
+    documents = scan(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return judge_quality(documents, language="lang").select(
         "doc_id", "measures.n_words", "measures.word_chars", "measures.n_symbols", "measures.n_dup_lines",
         "measures.n_repeat_words", "base_failed", "kept",
     )

@@ -12,18 +12,19 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 
 from tessera.sources.tables import scan
 
 SPACE = "▁"
-#: Word encodings that a Python worker keeps.
-CACHED_WORDS = 1_000_000
+#: Bytes of word encodings that a Python worker keeps.
+CACHED_BYTES = 128_000_000
 STEP_TEXTS = 256
 
 
@@ -36,6 +37,7 @@ class PieceModel(dict):
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.normalize = model.normalize
+        self.room = CACHED_BYTES
         count = model.vocab_size()
         self.ids: dict[str, int] = {}
         scores: dict[str, float] = {}
@@ -147,7 +149,9 @@ class PieceModel(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = array("i", self.segment(SPACE + word)).tobytes()
-        if len(self) < CACHED_WORDS:
+        if self.room > 0:
+            # A place in the table takes about 100 bytes besides the two values.
+            self.room -= getsizeof(word) + getsizeof(ids) + 100
             self[word] = ids
         return ids
 
@@ -171,50 +175,60 @@ def _model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def _with_column(rows: DataFrame, name: str, kind, convert) -> DataFrame:
-    """Replace or add a column computed from the column ``__from`` of each Arrow batch, which goes last."""
+def _with_columns(rows: DataFrame, columns: dict, convert) -> DataFrame:
+    """Replace or add columns computed from the column ``__from`` of each Arrow batch; they go last."""
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    kept = rows.drop(name).columns[:-1]
-    result = StructType([field for field in rows.schema.fields if field.name in kept]).add(name, kind)
+    kept = rows.drop(*columns).columns[:-1]
+    result = StructType([field for field in rows.schema.fields if field.name in kept])
+    for name, kind in columns.items():
+        result = result.add(name, kind)
     schema = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, STEP_TEXTS):
                 part = batch.slice(at, STEP_TEXTS)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], convert(part.columns[-1])], schema=schema)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *convert(part.columns[-1])], schema=schema)
 
     return rows.select(*kept, "__from").mapInArrow(run, result)
 
 
-def encode_pieces(documents: DataFrame, text: str, model_path: str, pieces: str = "pieces") -> DataFrame:
-    """Add the array column ``pieces`` with the ids of each whole text; a null text has null, an empty one no pieces."""
-    def encode(texts: pa.Array) -> pa.Array:
+def encode_pieces(documents: DataFrame, text: str, model_path: str, pieces: str = "pieces", restored: str | None = None) -> DataFrame:
+    """Add the array column ``pieces`` with the ids of each whole text; a null text has null, an empty one no pieces.
+
+    With ``restored``, a column of that name says whether decoding the pieces gives the text back (null: yes).
+    """
+    def encode(texts: pa.Array) -> list[pa.Array]:
         model = _model(model_path)
-        ids = [None if value is None else model.encode(value) for value in texts.to_pylist()]
+        values = texts.to_pylist()
+        ids = [None if value is None else model.encode(value) for value in values]
         ends = np.cumsum([0] + [len(one or b"") // 4 for one in ids]).astype(np.int32)
-        values = pa.array(np.frombuffer(b"".join(one or b"" for one in ids), dtype=np.int32))
-        return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([one is None for one in ids]))
+        every = pa.array(np.frombuffer(b"".join(one or b"" for one in ids), dtype=np.int32))
+        found = [pa.ListArray.from_arrays(pa.array(ends), every, mask=pa.array([one is None for one in ids]))]
+        if restored:
+            found.append(pa.array([value is None or model.decode(np.frombuffer(one, dtype=np.int32)) == value for value, one in zip(values, ids)],
+                                  pa.bool_()))
+        return found
 
-    return _with_column(documents.withColumn("__from", F.col(text)), pieces, ArrayType(IntegerType()), encode)
+    columns = {pieces: ArrayType(IntegerType())} | ({restored: BooleanType()} if restored else {})
+    return _with_columns(documents.withColumn("__from", F.col(text)), columns, encode)
 
 
 def decode_pieces(encoded: DataFrame, pieces: str, model_path: str, text: str = "text") -> DataFrame:
     """Add the column ``text`` with the text of each array of ids; null stays null."""
-    def decode(ids: pa.Array) -> pa.Array:
+    def decode(ids: pa.Array) -> list[pa.Array]:
         model = _model(model_path)
-        return pa.array([
+        return [pa.array([
             None if not one.is_valid else model.decode(one.values.to_numpy(zero_copy_only=False)) for one in ids
-        ], pa.string())
+        ], pa.string())]
 
-    return _with_column(encoded.withColumn("__from", F.col(pieces)), text, StringType(), decode)
+    return _with_columns(encoded.withColumn("__from", F.col(pieces)), {text: StringType()}, decode)
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_pieces(scan(spark, data_dir, "documents").select("doc_id", "text"), "text", path)
-    return decode_pieces(encoded, "pieces", path, "decoded").select(
-        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"),
-    )
+    # Encoding and the check share one pass, so that each task has one worker with one set of known words.
+    encoded = encode_pieces(scan(spark, data_dir, "documents").select("doc_id", "text"), "text", path, restored="restored")
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "restored")

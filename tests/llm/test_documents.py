@@ -153,7 +153,7 @@ def test_pieces_equal_the_model_and_decode_back(corpus):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    encoded = encode_pieces(corpus, "text", path)
+    encoded = encode_pieces(corpus, "text", path, restored="restored")
     given = texts(corpus)
     for row in decode_pieces(encoded, "pieces", path, "decoded").collect():
         assert row["decoded"] == row["text"] == given[row["doc_id"]]
