@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.near_duplicates import link_near_duplicates
@@ -23,9 +23,22 @@ from tessera.sources.tables import scan
 NEAR_COPY_PERCENT = 80
 
 
+def _beside_text(docs: DataFrame) -> Column:
+    """All other columns as a struct, where operators that add columns of the same names leave them alone."""
+    return F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"]).alias("row")
+
+
+def _as_before(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, with the text as it is now."""
+    changed = {"text": F.col("text")} | changed
+    return rows.select(*[changed.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    language = "row.lang" if "lang" in docs.columns else None
+    judged = judge_quality(docs.select("text", _beside_text(docs)), language=language)
+    return _as_before(judged.where("kept"), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +50,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that earlier documents hold; documents of which no word is left go."""
-    cut = remove_repeated_passages(docs, "doc_id", "text").where("n_words > n_removed")
-    length = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
-    return cut.withColumns(length).select(*docs.columns) if length else cut.select(*docs.columns)
+    cut = remove_repeated_passages(docs.select("doc_id", "text", _beside_text(docs)), "doc_id", "text")
+    return _as_before(cut.where("n_words > n_removed"), docs, n_chars=F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
