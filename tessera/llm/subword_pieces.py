@@ -24,7 +24,7 @@ from tessera.sources.tables import scan
 
 SPACE = "▁"
 #: Bytes of word encodings that a Python worker keeps.
-CACHED_BYTES = 128_000_000
+CACHED_BYTES = 240_000_000
 STEP_TEXTS = 256
 
 
