@@ -16,6 +16,7 @@ from tessera.sources.tables import scan
 from tessera.streaming.runner import STREAM_VERSION, drain, table_stream
 
 AS_OF = dt.datetime(2024, 1, 31, tzinfo=dt.timezone.utc)
+FILES_PER_DATE = 8
 TRAINING_ROWS = 10_000
 DIRECTION_FEATURES = ["ret_1", "lag_1_close", "lag_5_close", "ma_5_close", "ma_5_volume", "volatility_5"]
 
@@ -29,7 +30,9 @@ def _bars(ws: Workspace) -> DataFrame:
 
 
 def curated_bars(ws: Workspace) -> DataFrame:
-    return ws.save(market.curate_bars(_bars(ws)), "price_bars_curated", partition_by=["bar_date"],
+    # A date's bars meet in a few tasks, so that each date gets a few files instead of one from every task.
+    bars = market.curate_bars(_bars(ws)).repartition("bar_date", F.pmod(F.xxhash64("symbol"), F.lit(FILES_PER_DATE)))
+    return ws.save(bars, "price_bars_curated", partition_by=["bar_date"],
                    sort_within=["close", "volume"])
 
 
@@ -198,12 +201,12 @@ FROM t
 """
 
 
-def combined_features(ws: Workspace) -> DataFrame:
-    return market.tick_bar_features(_ticks(ws), _bars(ws), AS_OF)
+def combined_features(ws: Workspace, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return market.tick_bar_features(_ticks(ws), _bars(ws), as_of)
 
 
-def tick_bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return combined_features(Workspace(spark, data_dir))
+def tick_bar_features(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return combined_features(Workspace(spark, data_dir), as_of)
 
 
 TICK_BAR_FEATURES_SQL = """

@@ -14,6 +14,7 @@ from tessera.sources.exports import read_export
 from tessera.sources.store import Workspace, report
 from tessera.sources.tables import scan
 
+#: The day on which recency is counted unless a job is given another.
 AS_OF = dt.date(2026, 1, 1)
 DEDUP_PREFERENCE = ["progress_percentage", "watch_duration_minutes", "user_rating"]
 
@@ -269,9 +270,9 @@ FROM x GROUP BY 1, 2
 """
 
 
-def recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def recency_features(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     ws = Workspace(spark, data_dir)
-    return churn.recency(subscriber_features(ws), dedup_history(ws, store=False), AS_OF)
+    return churn.recency(subscriber_features(ws), dedup_history(ws, store=False), as_of)
 
 
 RECENCY_FEATURES_SQL = _USERS_CTE + """
@@ -281,8 +282,8 @@ FROM u JOIN h USING (user_id)
 """
 
 
-def recency_bucket_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    rec = recency_features(spark, data_dir)
+def recency_bucket_churn_rate(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    rec = recency_features(spark, data_dir, as_of)
     return churn.churn_rate_by(rec.withColumn("recency_bucket", churn.recency_bucket()), ["recency_bucket"])
 
 
@@ -295,15 +296,15 @@ FROM r GROUP BY 1
 """
 
 
-def enhanced_features(ws: Workspace, store: bool = False) -> DataFrame:
+def enhanced_features(ws: Workspace, store: bool = False, as_of: dt.date = AS_OF) -> DataFrame:
     subs = scan(ws.spark, ws.data_dir, "subscribers")
-    out = churn.enhanced_features(subs, subscriber_features(ws), dedup_history(ws, store=False), AS_OF)
+    out = churn.enhanced_features(subs, subscriber_features(ws), dedup_history(ws, store=False), as_of)
     return ws.save(out, "churn_features_enhanced") if store else out
 
 
-def churn_features_enhanced(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_features_enhanced(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Labelled subscriber rows with history-derived features; stored as ``churn_features_enhanced``."""
-    return enhanced_features(Workspace(spark, data_dir), store=True)
+    return enhanced_features(Workspace(spark, data_dir), store=True, as_of=as_of)
 
 
 CHURN_FEATURES_ENHANCED_SQL = _USERS_CTE + """, pu AS (

@@ -3,7 +3,8 @@
 Every job that "stores" a stage writes it as a Parquet table under a workspace folder and registers
 it in the session catalog, so later stages read the written files instead of recomputing the lineage.
 The workspace lives under the shared folder the cluster names in ``spark.checkpoint.dir`` (or the
-session's checkpoint directory); only when neither is set does the warehouse folder serve.
+session's checkpoint directory). When neither is set, a local session uses its warehouse folder; on a cluster
+that folder may be local to each machine, so a job stops there instead.
 Each input folder gets its own workspace and catalog database, so jobs over different datasets never
 overwrite each other.
 """
@@ -26,6 +27,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     root = root.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
