@@ -179,8 +179,10 @@ def nearest_vectors(vectors: DataFrame, key: str, vector: str, asks: Column, nei
     found = ordered.select("key", "vector", "asks").mapInArrow(_around(neighbours), "query long, key long, score double")
 
     best = Window.partitionBy("query").orderBy(F.desc("score"), "key")
+    # Several curves may find a pair, with scores that differ in the last digits; it counts once.
+    pairs = found.groupBy("query", "key").agg(F.min("score").alias("score"))
     least = (
-        found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") == neighbours)
+        pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") == neighbours)
         .select(F.col("query").alias("key"), F.col("score").alias("least"))
     )
     # Sums of products may differ in the last digits between blocks, so scores that nearly tie stay in.
