@@ -46,3 +46,31 @@ def retention_cohorts(history: DataFrame) -> DataFrame:
         F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.pmod("cohort", F.lit(12)) + 1, F.lit(1)).alias("cohort_month"),
         (F.col("month") - F.col("cohort")).cast("long").alias("months_since"), "cohort_users", users.alias("active_users"),
         (users * 100.0 / F.col("cohort_users")).alias("retention_pct"))
+
+
+def monthly_engagement(sessions: DataFrame, titles: DataFrame) -> DataFrame:
+    """Streaks, rhythm, completion, devices and tastes of every viewer per month with sessions.
+
+    ``titles`` has one row per ``movie_id``. A month's dates are the bits of one integer and its genres are counted
+    before they are gathered, so a heavy account never brings its single sessions to one task.
+    """
+    known = titles.select("movie_id", "genre", "release_year")
+    minutes = F.when(F.col("release_year").isNotNull() & (F.col("watch_duration_minutes") >= 0), F.col("watch_duration_minutes"))
+    by_genre = sessions.where("user_id IS NOT NULL AND watch_date IS NOT NULL").join(known, "movie_id", "left").groupBy(
+        "user_id", F.trunc("watch_date", "month").alias("month"), "genre").agg(
+        F.count("*").alias("sessions"), F.expr("bit_or(shiftleft(1L, day(watch_date)))").alias("days"),
+        F.count("progress_percentage").alias("measured"), F.count_if(F.col("progress_percentage") >= 100).alias("completed"),
+        F.collect_set(F.lower(F.trim("device_type"))).alias("devices"), F.sum(minutes).alias("minutes"),
+        F.sum(F.when(F.col("release_year") == F.year("watch_date"), minutes)).alias("new_minutes"))
+    favourite = F.when(F.col("genre").isNotNull(), F.struct(-F.col("sessions"), "genre"))
+    months = by_genre.groupBy("user_id", "month").agg(
+        F.bit_or("days").alias("days"), F.sum("measured").alias("measured"), F.sum("completed").alias("completed"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("devices")))).cast("long").alias("devices"), F.count("genre").alias("genres"),
+        F.min(favourite)["genre"].alias("top_genre"), F.sum("minutes").alias("minutes"), F.sum("new_minutes").alias("new_minutes"))
+    dates = F.bin("days")
+    rhythm = (F.length(dates) - 1 - F.length(F.regexp_extract(dates, "1(0*)$", 1))) / (F.bit_count("days") - 1)
+    return months.select(
+        "user_id", "month", F.array_max(F.transform(F.split(dates, "0"), F.length)).cast("long").alias("longest_streak"),
+        F.when(F.bit_count("days") > 1, rhythm).alias("mean_gap_days"),
+        F.when(F.col("measured") > 0, F.col("completed") * 100.0 / F.col("measured")).alias("completed_pct"), "devices", "genres", "top_genre",
+        F.when(F.col("minutes") > 0, F.coalesce("new_minutes", F.lit(0.0)) * 100.0 / F.col("minutes")).alias("new_release_pct"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import utc_date
+from tessera.functions.geo import valid_position
 from tessera.models import metrics, moments, train
 from tessera.operators import flights, quality
 from tessera.sources import telemetry as tm
@@ -83,7 +84,7 @@ def batch_ingest(ws: Workspace) -> DataFrame:
     return ws.table("telemetry").drop("query_time", "landing_date")
 
 
-TELEMETRY_BATCH_INGEST_SQL = "WITH d AS (" + STATE_VECTORS_DECODE_SQL + """)
+NORMALIZED_STATES_SQL = "WITH d AS (" + STATE_VECTORS_DECODE_SQL + """)
 SELECT poll_id, state_index, trim(s0) AS icao24, trim(s1) AS callsign, s2 AS origin,
   TRY_CAST(trunc(TRY_CAST(s3 AS DOUBLE)) AS BIGINT) AS time, TRY_CAST(trunc(TRY_CAST(s4 AS DOUBLE)) AS BIGINT) AS contact,
   TRY_CAST(s5 AS DOUBLE) AS longitude, TRY_CAST(s6 AS DOUBLE) AS latitude, TRY_CAST(s13 AS DOUBLE) AS altitude,
@@ -92,9 +93,11 @@ SELECT poll_id, state_index, trim(s0) AS icao24, trim(s1) AS callsign, s2 AS ori
   TRY_CAST(trunc(TRY_CAST(s14 AS DOUBLE)) AS BIGINT) AS squawk, TRY_CAST(s15 AS BOOLEAN) AS spi, TRY_CAST(trunc(TRY_CAST(s16 AS DOUBLE)) AS BIGINT) AS position_source,
   to_timestamp(TRY_CAST(trunc(TRY_CAST(s3 AS DOUBLE)) AS BIGINT)) AS time_bq, to_timestamp(TRY_CAST(trunc(TRY_CAST(s4 AS DOUBLE)) AS BIGINT)) AS contact_bq,
   to_timestamp(query_time) AS query_time_bq
-FROM d WHERE state_index < 500
+FROM d
 """
 
+TELEMETRY_BATCH_INGEST_SQL = NORMALIZED_STATES_SQL + "WHERE state_index < 500"
+
 
 def telemetry_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_ingest(Workspace(spark, data_dir))
@@ -291,6 +294,38 @@ FROM f LEFT JOIN d USING (icao24, leg) GROUP BY f.icao24, f.leg
 """
 
 
+def nearest_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every polled aircraft in the air the nearest other one at that moment, to watch separation."""
+    states = tm.normalize_states(decoded(Workspace(spark, data_dir))).where("NOT on_ground AND icao24 IS NOT NULL")
+    placed = states.where(valid_position(F.col("longitude"), F.col("latitude")))
+    return flights.nearest_aircraft(placed.select("poll_id", "state_index", "icao24", "longitude", "latitude", "altitude").checkpoint())
+
+
+NEAREST_TRAFFIC_SQL = "WITH t AS (" + NORMALIZED_STATES_SQL + """),
+s AS (SELECT poll_id, state_index, icao24, altitude, radians(longitude) AS x, radians(latitude) AS y FROM t
+  WHERE NOT on_ground AND icao24 IS NOT NULL AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90),
+p AS (SELECT a.poll_id, a.state_index, min({
+    'km': round(2 * 6371 * asin(sqrt(least(1, sin((b.y - a.y) / 2) ** 2 + cos(a.y) * cos(b.y) * sin((b.x - a.x) / 2) ** 2))), 6),
+    'icao24': b.icao24, 'state_index': b.state_index, 'altitude': b.altitude}) AS n
+  FROM s a JOIN s b ON a.poll_id = b.poll_id AND a.icao24 <> b.icao24 GROUP BY ALL)
+SELECT poll_id, state_index, icao24, n.icao24 AS nearest_icao24, n.km AS distance_km, abs(altitude - n.altitude) AS altitude_gap
+FROM s LEFT JOIN p USING (poll_id, state_index)
+"""
+
+
+def live_traffic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aircraft in the air per quarter of an hour and country, after taking in the messages that are new."""
+    return stream.count_traffic(Workspace(spark, data_dir))
+
+
+LIVE_TRAFFIC_COUNTS_SQL = "WITH r AS (" + TELEMETRY_STREAM_INGEST_SQL + """),
+s AS (SELECT DISTINCT ON (message_id) * FROM r WHERE NOT on_ground AND icao24 IS NOT NULL AND sensor_timestamp IS NOT NULL)
+SELECT time_bucket(INTERVAL 15 MINUTE, sensor_timestamp) AS window_start, origin_country, count(DISTINCT icao24) AS aircraft,
+  count(*) AS messages, avg(velocity) AS mean_velocity
+FROM s GROUP BY ALL
+"""
+
+
 def latest_realtime_states(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     realtime = realtime_table(Workspace(spark, data_dir))
     return (realtime.orderBy(F.desc_nulls_last("sensor_timestamp"), F.desc("message_id")).limit(n)

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import utc_date
 from tessera.models import moments
 from tessera.sources.store import Workspace
 from tessera.sources.telemetry import REALTIME_FIELDS, TELEMETRY_SCHEMA, parse_messages
@@ -46,6 +47,39 @@ def ingest_messages(ws: Workspace, files_per_batch: int | None = None, timeout_s
     return ws.table(REALTIME_TABLE).drop("batch_id"), ws.table(QUARANTINE_TABLE).drop("batch_id")
 
 
+def count_traffic(ws: Workspace, files_per_batch: int | None = None, timeout_s: float | None = None) -> DataFrame:
+    """Keep the table ``live_traffic``, airborne aircraft per quarter of an hour and country, up to date with the messages.
+
+    Messages may come late, or again in a later batch. So each batch's airborne states are stored by day, and the days that
+    it touches are counted anew from all states stored for them; other days are not read. A batch that is played again
+    replaces its first attempt. Returns the table as it stands after the run.
+    """
+    ws.ensure_table("airborne_states", "message_id string, icao24 string, origin_country string, velocity double, "
+                    "window_start timestamp, day date, batch_id bigint", ["day", "batch_id"])
+    ws.ensure_table("live_traffic", "window_start timestamp, origin_country string, aircraft bigint, messages bigint, "
+                    "mean_velocity double, day date", ["day"])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        states = parse_messages(batch).where("NOT _bad AND NOT on_ground AND icao24 IS NOT NULL AND sensor_timestamp IS NOT NULL")
+        states = states.dropDuplicates(["message_id"]).withColumn("window_start", F.window("sensor_timestamp", "15 minutes")["start"])
+        ws.replace_partitions(states.select("message_id", "icao24", "origin_country", "velocity", "window_start",
+                                            utc_date("window_start"), F.lit(batch_id).cast("bigint")), "airborne_states")
+        session = batch.sparkSession
+        session.catalog.refreshTable(ws.qualified("airborne_states"))
+        stored = session.table(ws.qualified("airborne_states"))
+        touched = [row["day"] for row in stored.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+        counts = stored.where(F.col("day").isin(touched)).dropDuplicates(["day", "message_id"]).groupBy("window_start", "origin_country", "day").agg(
+            F.count_distinct("icao24").alias("aircraft"), F.count("*").alias("messages"), F.avg("velocity").alias("mean_velocity"))
+        ws.replace_partitions(counts.select("window_start", "origin_country", "aircraft", "messages", "mean_velocity", "day"), "live_traffic")
+
+    query = (table_stream(ws.spark, ws.data_dir, "state_messages", files_per_batch).writeStream
+             .foreachBatch(sink).option("checkpointLocation", f"{ws.stream_path('live_traffic')}/{STREAM_VERSION}/checkpoint")
+             .trigger(availableNow=True).queryName("live_traffic").start())
+    drain(query, timeout_s)
+    ws.spark.catalog.refreshTable(ws.qualified("live_traffic"))
+    return ws.table("live_traffic").drop("day")
+
+
 def score_messages(spark: SparkSession, data_dir: str, root: str, model: PipelineModel,
                    timeout_s: float | None = None) -> DataFrame:
     """Predict velocity for each good message as it arrives; geo altitude feeds the altitude feature."""

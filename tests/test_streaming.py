@@ -1,11 +1,12 @@
 """Stream ingest restarts: new files only, nothing lost, nothing twice, bad messages quarantined."""
 
 import datetime as dt
+import json
 import os
 
 from tessera.sources.store import Workspace
 from tessera.streaming.runner import read_batches, write_batch
-from tessera.streaming.telemetry import ingest_messages
+from tessera.streaming.telemetry import count_traffic, ingest_messages
 
 T0 = dt.datetime(2024, 3, 1, 12, 0)
 
@@ -56,3 +57,23 @@ def test_replayed_batch_replaces_its_first_attempt(spark, scratch_dir):
     write_batch(df, 1, path)
     write_batch(df, 1, path)
     assert sorted(r.v for r in read_batches(spark, path, "v long").collect()) == [1, 1, 2, 2]
+
+
+def test_traffic_counts_survive_late_and_repeated_messages(spark, scratch_dir):
+    # Made-up messages: (id, aircraft, country, minute, velocity).
+    def messages(rows):
+        data = [(str(i), T0, json.dumps({"icao24": who, "origin_country": country, "on_ground": False, "velocity": velocity,
+                                         "sensor_timestamp": (T0 + dt.timedelta(minutes=minute)).isoformat() + "Z"}))
+                for i, who, country, minute, velocity in rows]
+        return spark.createDataFrame(data, "message_id string, publish_time timestamp, data string").coalesce(1)
+
+    data_dir = os.path.join(scratch_dir, "data")
+    table = os.path.join(data_dir, "state_messages.parquet")
+    messages([(1, "a", "X", 0, 10.0), (2, "a", "X", 14, 20.0), (3, "b", None, 15, None)]).write.parquet(table)
+    messages([(2, "a", "X", 14, 20.0), (4, "c", "X", 3000, 5.0)]).write.mode("append").parquet(table)
+    count_traffic(Workspace(spark, data_dir, scratch_dir), files_per_batch=1)
+    messages([(5, "d", "X", 1, 60.0), (1, "a", "X", 0, 10.0)]).write.mode("append").parquet(table)
+    for _ in range(2):
+        counts = count_traffic(Workspace(spark, data_dir, scratch_dir), files_per_batch=1)
+        found = {(row["origin_country"], row["aircraft"], row["messages"], row["mean_velocity"]) for row in counts.collect()}
+        assert found == {("X", 2, 3, 30.0), (None, 1, 1, None), ("X", 1, 1, 5.0)} and counts.count() == 3
