@@ -61,10 +61,11 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, STEP_TEXTS):
             part = batch.slice(at, STEP_TEXTS)
             text, first, length, anchor, path = paths_of(words_of(part.column(1)))
+            owner = pa.array(text)
             yield pa.RecordBatch.from_arrays([
-                part.column(0).take(pa.array(text)), pa.array(first.astype(np.int32)), pa.array(length.astype(np.int32)),
-                pa.array(anchor.view(np.int64)), pa.array(path.view(np.int64)),
-            ], names=["key", "at", "windows", "anchor", "path"])
+                part.column(0).take(owner), part.column(2).take(owner), pa.array(first.astype(np.int32)),
+                pa.array(length.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(path.view(np.int64)),
+            ], names=["key", "version", "at", "windows", "anchor", "path"])
 
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,15 +132,17 @@ def remove_repeated_passages(documents: DataFrame, key: str, text: str) -> DataF
     """Cut every word that lies in a 50-word window which also starts in a document with a smaller key.
 
     Returns all documents and columns, with the cut ``text`` and the counts ``n_words`` and ``n_removed`` (columns of
-    those names are replaced). Windows are judged on the texts as given. Rows with the same key are taken for
-    copies of one document. Null, empty and short texts, and rows without a key, come back unchanged.
+    those names are replaced). Windows are judged on the texts as given. Rows with the same key are versions of one
+    document: they never cut each other, and each is cut by its own words. Null, empty and short texts, and rows without a key, come back unchanged.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
     shared_root(documents.sparkSession)
     documents = documents.drop("n_words", "n_removed")
     texts = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    found = texts.mapInArrow(_paths, "key long, at int, windows int, anchor long, path long")
+    found = texts.withColumn("version", F.hash("text")).mapInArrow(
+        _paths, "key long, version int, at int, windows int, anchor long, path long"
+    )
 
     paths = found.groupBy("anchor", "path").agg(F.min("key").alias("first"), F.max("key").alias("last"))
     anchors = paths.groupBy("anchor").agg(
@@ -168,11 +171,13 @@ def remove_repeated_passages(documents: DataFrame, key: str, text: str) -> DataF
         )),
     )
     marks = (
-        found.join(settled, ["anchor", "path"]).select("key", "at", hits.alias("hits")).where("hits <> 0")
-        .groupBy(F.col("key").alias("__key")).agg(F.collect_list(F.struct("at", "hits")).alias("__marks"))
+        found.join(settled, ["anchor", "path"]).select("key", "version", "at", hits.alias("hits")).where("hits <> 0")
+        .groupBy(F.col("key").alias("__key"), F.col("version").alias("__version"))
+        .agg(F.collect_list(F.struct("at", "hits")).alias("__marks"))
     )
     result = StructType(list(documents.schema.fields)).add("n_words", LongType()).add("n_removed", LongType())
-    marked = documents.join(marks, F.col(key).cast("long") == F.col("__key"), "left").drop("__key")
+    same = (F.col(key).cast("long") == F.col("__key")) & (F.hash(text) == F.col("__version"))
+    marked = documents.join(marks, same, "left").drop("__key", "__version")
     return marked.mapInArrow(_cut(documents.columns.index(text), to_arrow_schema(result)), result)
 
 
