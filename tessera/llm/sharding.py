@@ -80,8 +80,8 @@ def assign_shards(rows: DataFrame, key: str, shards: int = 8, virtual_nodes: int
     spark = rows.sparkSession
     shared_root(spark)
     ordered = (
-        rows.drop("shard", "slot")
-        .withColumn("__point", F.shiftrightunsigned(F.xxhash64(F.col(key)), 1))
+        # The row travels as one column, so that none of its names can clash with a helper's.
+        rows.select(F.shiftrightunsigned(F.xxhash64(F.col(key)), 1).alias("__point"), F.struct(*rows.drop("shard", "slot").columns).alias("__given"))
         .withColumn("__row", F.monotonically_increasing_id())
         .repartitionByRange("__point", "__row")
         .sortWithinPartitions("__point", "__row")
@@ -111,7 +111,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int = 8, virtual_nodes: int
     return (
         ordered.join(F.broadcast(runs), ["__task", "__arc"]).where(inside)
         .withColumn("slot", F.col("__slot") + F.col("__row") - F.col("__from"))
-        .drop("__point", "__row", "__arc", "__task", "__from", "__to", "__slot")
+        .select("__given.*", "shard", "slot")
     )
 
 
