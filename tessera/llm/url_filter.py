@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.steps import written
 from tessera.sources.tables import scan
 
 #: (verdict, host and path start); a rule holds for its host and all subdomains, and the longest wins.
@@ -78,13 +79,13 @@ def with_url_features(urls: DataFrame, url: str = "url") -> DataFrame:
     })
 
 
-def label_rates(labelled: DataFrame, part: str, blocked: str, name: str, most: int = 1000) -> DataFrame:
-    """Share of blocked URLs for the ``most`` frequent values of ``part``, smoothed towards one half."""
-    return (
-        labelled.groupBy(part).agg(F.count("*").alias("__n"), F.sum(blocked).alias("__blocked"))
-        .orderBy(F.desc("__n"), part).limit(most)
-        .select(part, ((F.col("__blocked") + 1) / (F.col("__n") + 2)).alias(name))
-    )
+def label_rates(labelled: DataFrame, part: str, blocked: str, name: str) -> DataFrame:
+    """Share of blocked URLs for every value of ``part``, smoothed towards one half.
+
+    The table is written, so that Spark knows its size when it chooses how to join it.
+    """
+    rates = labelled.groupBy(part).agg(F.count("*").alias("__n"), F.sum(blocked).alias("__blocked"))
+    return written(rates.select(part, ((F.col("__blocked") + 1) / (F.col("__n") + 2)).alias(name)))
 
 
 def judge_urls(urls: DataFrame, labelled: DataFrame, url: str = "url", blocked: str = "blocked",
@@ -93,10 +94,14 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, url: str = "url", blocked:
 
     ``labelled`` holds URLs with ``blocked`` 0 or 1; rows with a null label are left out. Both frames need
     the columns of :func:`with_url_parts`. Without labels of both kinds there is nothing to learn: the
-    score is then the share of blocked labels, or 0 without any. Null and empty URLs get a score like any other.
+    score is then the share of blocked labels, or 0 without any. Null, empty and repeated URLs get a score like any
+    other, an empty table stays empty, and other columns come back as they were, whatever their names; only
+    ``block_score`` is replaced.
     """
-    known = with_url_features(labelled.where(F.col(blocked).isNotNull()), url)
-    known = known.select("__suffix", "__folder", *FEATURES[:-2], F.col(blocked).cast("double").alias("__label"))
+    urls = urls.drop("block_score")
+    known = with_url_features(labelled.where(F.col(blocked).isNotNull()).select(
+        F.col(url).alias("__url"), "host", "path", F.col(blocked).alias("__blocked")), "__url")
+    known = known.select("__suffix", "__folder", *FEATURES[:-2], F.col("__blocked").cast("double").alias("__label"))
     total, positive = known.agg(F.count("*"), F.sum("__label")).first()
     if not total or positive in (0, total):
         return urls.withColumn("block_score", F.lit(float((positive or 0) / max(total, 1))))
@@ -104,8 +109,7 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, url: str = "url", blocked:
     folders = label_rates(known, "__folder", "__label", "folder_block_rate")
 
     def vectors(frame: DataFrame) -> DataFrame:
-        # Each rate table is limited to a thousand short rows.
-        rated = frame.join(F.broadcast(suffixes), "__suffix", "left").join(F.broadcast(folders), "__folder", "left")
+        rated = frame.join(suffixes, "__suffix", "left").join(folders, "__folder", "left")
         rated = rated.fillna(0.5, ["suffix_block_rate", "folder_block_rate"])
         return VectorAssembler(inputCols=list(FEATURES), outputCol="__features").transform(rated)
 
@@ -119,8 +123,9 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, url: str = "url", blocked:
     )
     learner.setRawPredictionCol("__raw").setProbabilityCol("__probability")
     trees = learner.fit(training.select("__features", "__label"))
-    scored = trees.transform(vectors(with_url_features(urls, url)))
-    return scored.withColumn("block_score", vector_to_array("__probability")[1]).select(*urls.columns, "block_score")
+    given = urls.select(F.struct("*").alias("__given"), F.col(url).alias("__url"), "host", "path")
+    scored = trees.transform(vectors(with_url_features(given, "__url")))
+    return scored.select("__given.*", vector_to_array("__probability")[1].alias("block_score"))
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
