@@ -35,6 +35,11 @@ def test_url_trees_learn_from_labels(spark):
     right = judged.where((F.col("block_score") > 0.5) == (F.col("blocked") == 1)).count()
     assert right / judged.count() > 0.95
     assert judge_urls(urls, urls.where("false")).agg(F.max("block_score")).first()[0] == 0
+    # Columns named like features, repeated rows and an empty table.
+    odd = urls.where("held").limit(20).withColumns({"length": F.lit("mine"), "entropy": F.lit(7), "block_score": F.lit("old")})
+    again = judge_urls(odd.unionByName(odd), urls.where("NOT held"))
+    assert again.select("length", "entropy").distinct().collect() == [("mine", 7)] and again.count() == 40
+    assert judge_urls(odd.where("false"), urls.where("NOT held")).count() == 0
 
 
 def test_hilbert_neighbours_are_adjacent():

@@ -141,8 +141,9 @@ def test_quality_measures_match_brute_force(corpus):
 
 
 def test_shards_are_even_and_gapless(spark):
-    rows = spark.range(1003).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("id"), F.lit("x").alias("slot"))
+    rows = spark.range(1003).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("id"), F.lit("x").alias("slot"), F.lit("mine").alias("__from"), F.lit("mine").alias("__row"))
     placed = assign_shards(rows, "id", shards=8).toPandas()
+    assert set(placed["__from"]) == set(placed["__row"]) == {"mine"}
     assert sorted(placed.groupby("shard").size()) == [125] * 5 + [126] * 3
     for _, shard in placed.groupby("shard"):
         assert sorted(shard.slot) == list(range(len(shard)))
@@ -193,6 +194,14 @@ def test_empty_tables_give_empty_results(spark, apply):
     assert apply(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_versions_under_one_key_are_cut_by_their_own_words(spark, prose):
+    passage, own = prose(60, 21), prose(200, 22)
+    rows = [(1, passage), (2, own + " " + passage), (2, passage + " short"), (2, "tiny"), (2, None), (3, own)]
+    cut = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    assert sorted((row["doc_id"], row["n_words"], row["n_removed"]) for row in cut) == [
+        (1, 60, 0), (2, 0, 0), (2, 1, 0), (2, 61, 60), (2, 260, 60), (3, 200, 200)]
+
+
 def test_rows_without_a_key_stay(spark, prose):
     text = prose(100, 9)
     rows = spark.createDataFrame([(None, text), (1, text), (2, text), (2, text)], "doc_id long, text string")
