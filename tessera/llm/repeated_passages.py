@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from tessera.llm.steps import written
 from tessera.llm.words import Words, sequence_hashes, span_hashes, words_of
 from tessera.sources.store import shared_root
 from tessera.sources.tables import scan
@@ -150,7 +151,8 @@ def remove_repeated_passages(documents: DataFrame, key: str, text: str) -> DataF
     ).where("__first < __last").select("anchor", "paths")
     shared = paths.join(anchors, "anchor").select("anchor", "path", "first", "last", "paths").checkpoint()
 
-    wanted = shared.where("paths > 1").groupBy(F.col("first").alias("key")).agg(F.collect_list("path").alias("wanted"))
+    # Written, so that Spark knows its size: the texts are shuffled only if it is too large to send around.
+    wanted = written(shared.where("paths > 1").groupBy(F.col("first").alias("key")).agg(F.collect_list("path").alias("wanted")))
     opened = (
         texts.join(wanted, "key").select("key", "text", "wanted")
         .mapInArrow(_opened, "first long, anchor long, path long, inside int, window long").checkpoint()
