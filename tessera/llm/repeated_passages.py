@@ -149,13 +149,12 @@ def remove_repeated_passages(documents: DataFrame, key: str, text: str) -> DataF
     anchors = paths.groupBy("anchor").agg(
         F.count("*").alias("paths"), F.min("first").alias("__first"), F.max("last").alias("__last")
     ).where("__first < __last").select("anchor", "paths")
-    shared = paths.join(anchors, "anchor").select("anchor", "path", "first", "last", "paths").checkpoint()
+    shared = written(paths.join(anchors, "anchor").select("anchor", "path", "first", "last", "paths"), free_shuffles=True)
 
-    # Written, so that Spark knows its size: the texts are shuffled only if it is too large to send around.
-    wanted = written(shared.where("paths > 1").groupBy(F.col("first").alias("key")).agg(F.collect_list("path").alias("wanted")))
-    opened = (
+    wanted = shared.where("paths > 1").groupBy(F.col("first").alias("key")).agg(F.collect_list("path").alias("wanted"))
+    opened = written(
         texts.join(wanted, "key").select("key", "text", "wanted")
-        .mapInArrow(_opened, "first long, anchor long, path long, inside int, window long").checkpoint()
+        .mapInArrow(_opened, "first long, anchor long, path long, inside int, window long"), free_shuffles=True,
     )
     earliest = opened.groupBy("anchor", "window").agg(F.min("first").alias("first"))
     settled = (
