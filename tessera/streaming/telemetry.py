@@ -97,22 +97,25 @@ def score_messages(spark: SparkSession, data_dir: str, root: str, model: Pipelin
 
 
 def landing_zone_update(spark: SparkSession, folder: str, root: str, usable: Callable[[DataFrame], DataFrame], features: list[str],
-                        label: str, files_per_batch: int = 25, timeout_s: float | None = None) -> DataFrame:
+                        label: str, polls_per_update: int = 25, bytes_per_batch: int = 1 << 30, timeout_s: float | None = None) -> DataFrame:
     """Keep a linear model of ``label`` up to date with newly landed JSON files of states.
 
-    Each micro-batch is added to the growing table and summarized once; the model is solved from the summaries of all
-    batches so far, so earlier files are never read again. The predictions of the batch's ``usable`` rows are stored
-    with the number of rows behind the model. A poll whose file was written again counts only once.
+    Each micro-batch is added to the growing table and summarized once, poll by poll. The model is updated after every
+    ``polls_per_update`` polls, oldest first, and solved from the summaries so far, so earlier files are never read again.
+    The predictions of an update's ``usable`` rows are stored with the number of rows behind the model. A micro-batch holds
+    many updates, so that many polls don't make many small jobs. A poll that lands again counts only once.
     """
     base = f"{root}/{STREAM_VERSION}"
     paths = {name: f"{base}/{name}" for name in ("polls", "telemetry", "summaries", "predictions")}
     columns = [*features, label]
+    summary = "rows bigint, means array<double>, covariances array<double>"
+    weights = [f"__weight_{i}" for i in range(len(features))]
 
     def earlier(name: str, schema: str, batch_id: int) -> DataFrame:
         return read_batches(spark, paths[name], schema, before=batch_id)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.join(earlier("polls", "poll_id bigint", batch_id), "poll_id", "left_anti")
+        fresh = batch.join(earlier("polls", "poll_id bigint", batch_id), "poll_id", "left_anti").dropDuplicates(["poll_id", "state_index"])
         write_batch(fresh, batch_id, paths["telemetry"])
         try:
             landed = spark.read.parquet(f"{paths['telemetry']}/batch_id={batch_id}")
@@ -120,16 +123,26 @@ def landing_zone_update(spark: SparkSession, folder: str, root: str, usable: Cal
             return  # nothing new in these files
         write_batch(landed.select("poll_id").distinct(), batch_id, paths["polls"])
         rows = usable(landed)
-        write_batch(rows.agg(*moments.moments(columns)), batch_id, paths["summaries"])
-        summary = "rows bigint, means array<double>, covariances array<double>"
-        total = moments.merged(earlier("summaries", summary, batch_id + 1).collect())
-        fit = moments.solve(total, len(features))
-        write_batch(rows.select(
-            "poll_id", "icao24", "time", label, fit.predict(features).alias(f"predicted_{label}"),
-            F.lit(total.rows if total else 0).cast("bigint").alias("training_rows")), batch_id, paths["predictions"])
+        # One summary per poll of this batch: its updates are solved from them here.
+        polls = rows.groupBy("poll_id").agg(F.min("query_time").alias("query_time"), *moments.moments(columns)).collect()
+        polls.sort(key=lambda poll: (poll["query_time"], poll["poll_id"]))
+        total = moments.merged(earlier("summaries", summary, batch_id).collect())
+        fits = []
+        for start in range(0, len(polls), polls_per_update):
+            update = polls[start:start + polls_per_update]
+            total = moments.merged(update, total)
+            fit = moments.solve(total, len(features))
+            fits += [(poll["poll_id"], total.rows, fit.intercept, *fit.coefficients) for poll in update]
+        own = moments.merged(polls)
+        write_batch(spark.createDataFrame([(own.rows, own.means.tolist(), own.covariances.ravel().tolist())] if own else [], summary),
+                    batch_id, paths["summaries"])
+        models = spark.createDataFrame(fits, f"poll_id bigint, training_rows bigint, __intercept double, {', '.join(f'{w} double' for w in weights)}")
+        prediction = sum((F.col(name) * F.col(weight) for name, weight in zip(features, weights)), F.col("__intercept"))
+        write_batch(rows.join(F.broadcast(models), "poll_id").select(
+            "poll_id", "icao24", "time", label, prediction.alias(f"predicted_{label}"), "training_rows"), batch_id, paths["predictions"])
 
     stream = (spark.readStream.schema(f"{TELEMETRY_SCHEMA}, state_index bigint, query_time bigint, poll_id bigint")
-              .option("maxFilesPerTrigger", files_per_batch).json(folder))
+              .option("maxBytesPerTrigger", bytes_per_batch).json(folder))
     query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).queryName("landing_zone").start())
     drain(query, timeout_s)

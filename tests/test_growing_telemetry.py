@@ -59,6 +59,17 @@ def test_landed_files_update_the_model_once(spark, scratch_dir):
     assert all(value == pytest.approx(expected[name], rel=1e-9) for name, value, _ in newest)
 
 
+def test_many_landed_polls_make_many_updates_but_one_batch(spark, scratch_dir):
+    add_polls(spark, scratch_dir, [(poll, 1000 - poll, 9) for poll in range(1, 61)])
+    landed = telemetry.landing_zone_ingest(spark, scratch_dir).toPandas()
+    ws = Workspace(spark, scratch_dir)
+    rows = telemetry.velocity_rows(spark.read.parquet(f"{ws.stream_path('landing_zone')}/v1/telemetry")).toPandas()
+    assert set(rows["batch_id"]) == {0} and len(landed) == len(rows)
+    # The model is updated after every 25 polls, oldest first.
+    for polls in (range(36, 61), range(11, 36), range(1, 11)):
+        assert set(landed[landed["poll_id"].isin(polls)]["training_rows"]) == {int((rows["poll_id"] >= polls[0]).sum())}
+
+
 def check_updates(spark, folder):
     found = telemetry.velocity_model_updates(spark, folder).orderBy("landing_date").collect()
     rows = telemetry.velocity_rows(Workspace(spark, folder).table("landed_states")).toPandas()
