@@ -70,6 +70,15 @@ def test_many_landed_polls_make_many_updates_but_one_batch(spark, scratch_dir):
         assert set(landed[landed["poll_id"].isin(polls)]["training_rows"]) == {int((rows["poll_id"] >= polls[0]).sum())}
 
 
+def test_snapshots_of_new_polls_leave_other_files_alone(spark, scratch_dir):
+    folder = Workspace(spark, scratch_dir).path("snapshots", "telemetry")
+    spark.range(1).write.json(f"{folder}/query_time=100/poll_id=1")  # a made-up file that was there before
+    add_polls(spark, scratch_dir, [(1, 100, 5)])
+    telemetry.telemetry_batch_ingest(spark, scratch_dir)
+    snapshots = spark.read.json(folder)
+    assert snapshots.where("id IS NOT NULL").count() == 1 and snapshots.where("icao24 IS NOT NULL").count() == 5
+
+
 def check_updates(spark, folder):
     found = telemetry.velocity_model_updates(spark, folder).orderBy("landing_date").collect()
     rows = telemetry.velocity_rows(Workspace(spark, folder).table("landed_states")).toPandas()
