@@ -89,6 +89,15 @@ def test_metrics_of_a_fixed_score_formula(spark):
     assert m["roc_auc"] == pytest.approx(0.75) and m["accuracy"] == pytest.approx(0.75)
 
 
+def test_large_training_inputs_are_dealt_out_by_rows(spark):
+    spread = train.cache_spread(spark.range(5000).coalesce(1), partition_rows=100)
+    try:
+        sizes = spread.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+        assert sum(sizes) == 5000 and max(sizes) <= 110 and spread.storageLevel.useMemory
+    finally:
+        spread.unpersist()
+
+
 def test_cache_spread_spreads_only_narrow_inputs(spark):
     cores = spark.sparkContext.defaultParallelism
     narrow = train.cache_spread(spark.range(100).coalesce(1))
