@@ -130,7 +130,7 @@ def kpi_cards_filtered(kpis: DataFrame) -> DataFrame:
 def _cards() -> list[Column]:
     return [F.count(F.lit(1)).alias("flights"), (F.avg("on_time") * 100).alias("on_time_pct"),
             F.avg("arr_delay_min").alias("avg_arr_delay"), (F.avg("cancelled") * 100).alias("cancel_pct"),
-            F.avg("load_factor").alias("load_factor")]
+            F.try_divide(F.sum(F.col("load_factor").cast("decimal(18,3)")).cast("double"), F.count("load_factor")).alias("load_factor")]
 
 
 def clean_flights(typed: DataFrame) -> DataFrame:
