@@ -98,6 +98,20 @@ def test_large_training_inputs_are_dealt_out_by_rows(spark):
         spread.unpersist()
 
 
+def test_stored_training_rows_are_dealt_out_without_a_sort(spark, tmp_path, capsys):
+    spark.range(5000).withColumn("v", F.col("id") % 7).coalesce(1).write.parquet(str(tmp_path / "rows"))
+    spread = train.cache_spread(spark.read.parquet(str(tmp_path / "rows")), partition_rows=100, stored=True)
+    try:
+        sizes = spread.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+        assert sizes == [100] * 50 and spread.columns == ["id", "v"]
+        assert sorted(r.id for r in spread.collect()) == list(range(5000))
+        spread.explain()
+        # Only dealing out in turn sorts the rows first.
+        assert "RoundRobin" not in capsys.readouterr().out
+    finally:
+        spread.unpersist()
+
+
 def test_cache_spread_spreads_only_narrow_inputs(spark):
     cores = spark.sparkContext.defaultParallelism
     narrow = train.cache_spread(spark.range(100).coalesce(1))
