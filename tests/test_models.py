@@ -112,6 +112,22 @@ def test_stored_training_rows_are_dealt_out_without_a_sort(spark, tmp_path, caps
         spread.unpersist()
 
 
+def test_held_out_metrics_read_the_stored_scores(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [(i, rng.random(), int(rng.random() < 0.5)) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, x double, y long")
+    holdout = F.col("id") >= 300
+
+    def keep(scored):
+        scored.select("id", "y", "__prob").write.parquet(str(tmp_path / "scores"))
+        return spark.read.parquet(str(tmp_path / "scores"))
+
+    _, kept, scored, _ = train.train_classifier(df, "y", ["x"], holdout, keep=keep)
+    _, plain, _, _ = train.train_classifier(df, "y", ["x"], holdout)
+    assert scored.columns == ["id", "y", "__prob"] and scored.count() == 100
+    assert kept == pytest.approx(plain)
+
+
 def test_cache_spread_spreads_only_narrow_inputs(spark):
     cores = spark.sparkContext.defaultParallelism
     narrow = train.cache_spread(spark.range(100).coalesce(1))
